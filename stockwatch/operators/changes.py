@@ -68,7 +68,8 @@ def target_batches(updates: DataFrame, inventory: DataFrame) -> DataFrame:
     """
     inv_cols = ["inventory_id", "product_id", "batch_number", "manufacturing_date", "expiry_date",
                 "quantity", "reserved_quantity", "status", "last_physical_count"]
-    inv = inventory.select(*inv_cols)
+    born = "_born" in inventory.columns  # batches inserted at a seq are seen only by later updates
+    inv = inventory.select(*inv_cols, *(["_born"] if born else []))
     upd_cols = ["seq", "changed_at", "set_quantity", "quantity_delta", "set_reserved_quantity",
                 "set_status", "set_last_physical_count"]
     by_id = updates.where(F.col("inventory_id").isNotNull()).select("inventory_id", *upd_cols).join(
@@ -78,7 +79,10 @@ def target_batches(updates: DataFrame, inventory: DataFrame) -> DataFrame:
                .select("product_id", batch_key("batch_number").alias("_bk"), *upd_cols)
                .join(inv.withColumn("_bk", batch_key("batch_number")), ["product_id", "_bk"])
                .drop("_bk"))
-    return by_id.unionByName(by_name)
+    pairs = by_id.unionByName(by_name)
+    if born:
+        pairs = pairs.where(F.col("_born").isNull() | (F.col("_born") < F.col("seq"))).drop("_born")
+    return pairs
 
 
 def _chunk_span(updates: DataFrame, rows_per_chunk: int) -> tuple[int, int]:
@@ -98,9 +102,23 @@ def change_feed(inventory: DataFrame, updates: DataFrame, rows_per_chunk: int =
     row; an update that changes nothing still gives a row. With `with_links`, each row also
     carries `prev_seq` and `next_seq`: the batch's previous and next change (NULL at the ends).
     """
-    valid = distinct_updates(updates).where(~bad_status())
-    lo, span = _chunk_span(valid, rows_per_chunk)
-    rows = target_batches(valid, inventory).withColumn("_chunk", F.floor((F.col("seq") - F.lit(lo)) / F.lit(span)).cast("long"))
+    return replay_pairs(targeted_updates(inventory, updates), rows_per_chunk, with_links)
+
+
+def targeted_updates(inventory: DataFrame, updates: DataFrame) -> DataFrame:
+    """Distinct valid updates paired with every batch they target, with the batch's snapshot values."""
+    return target_batches(distinct_updates(updates).where(~bad_status()), inventory)
+
+
+def replay_pairs(pairs: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+                 with_links: bool = False) -> DataFrame:
+    """Replay (update, batch) pairs per batch in seq order (pairs as `target_batches` makes them).
+
+    `inventory_id` may be any key that names one independent replay, which lets callers replay
+    several variants of one batch at once.
+    """
+    lo, span = _chunk_span(pairs, rows_per_chunk)
+    rows = pairs.withColumn("_chunk", F.floor((F.col("seq") - F.lit(lo)) / F.lit(span)).cast("long"))
 
     # 1. relative state within each (batch, chunk)
     w = Window.partitionBy("inventory_id", "_chunk").orderBy("seq")

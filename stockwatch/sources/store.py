@@ -113,12 +113,16 @@ class TableStore:
 
     def commit(self, replace: dict[str, DataFrame] | None = None,
                append: dict[str, DataFrame] | None = None,
-               partition_by: dict[str, list[str]] | None = None) -> int:
-        """Write new table versions and make all of them visible in one commit."""
+               partition_by: dict[str, list[str]] | None = None) -> dict[str, str]:
+        """Write new table versions and make all of them visible in one commit.
+
+        Returns the folder written for each table, for reading back just this commit's rows.
+        """
         replace, append, partition_by = replace or {}, append or {}, partition_by or {}
         commits = self._commits()
         number = (commits[-1] + 1) if commits else 1
         tables = dict(self._manifest())
+        written = {}
         for mode, frames in (("replace", replace), ("append", append)):
             for name, df in frames.items():
                 rel = f"{name}/c{number:09d}"
@@ -126,10 +130,11 @@ class TableStore:
                 if partition_by.get(name):
                     writer = writer.partitionBy(*partition_by[name])
                 writer.parquet(self._abs(rel))
+                written[name] = self._abs(rel)
                 tables[name] = ([rel] if mode == "replace" else list(tables.get(name, [])) + [rel])
         self._fs.write_text(f"{self.root}/_commits/{number:09d}.json",
                             json.dumps({"tables": tables}, sort_keys=True))
-        return number
+        return written
 
     def register(self, name: str, path: str) -> None:
         """Start a table from an existing folder or file without copying it (once per table)."""
