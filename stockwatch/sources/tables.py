@@ -29,11 +29,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, name: str, path: str, max_files: int | None = None) -> DataFrame:
-    """A table's files as a stream source with the declared schema (new files are new rows)."""
+    """A table's files as a stream source with the declared schema (new files are new rows).
+
+    A file stream watches a folder; a table stored as a single file is watched through a glob
+    that matches just that file.
+    """
     reader = spark.readStream.schema(schemas.struct_type(name))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(path)
+    return reader.parquet(_watchable(spark, path))
+
+
+def _watchable(spark: SparkSession, path: str) -> str:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
 
 
 class Tables:

@@ -1,0 +1,158 @@
+"""Streaming twins of the batch rules: the same results, kept up to date as feeds arrive.
+
+Update feeds go through keyed state (`stockwatch.streaming.state`) so that late, repeated and
+out-of-order rows still apply in seq order; the emitted rows carry a revision and readers keep
+each row's latest one (`latest`). Static tables (inventory snapshot, products, policies) are
+joined stream-static. Every sink is exactly-once across restarts: Parquet file sinks, or
+`foreachBatch` writes that overwrite the folder of their own micro-batch id.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from stockwatch.functions import available, norm
+from stockwatch.functions import messages as M
+from stockwatch.operators import changes
+from stockwatch.operators.snapshot import policies
+from stockwatch.streaming import state as S
+
+
+def _day(c: str) -> Column:
+    return F.unix_date(F.col(c)).cast("int")
+
+
+def targeted_pairs(updates: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Valid updates of a stream paired with the batches they target (stream-static joins)."""
+    pairs = changes.target_batches(updates.where(~changes.bad_status()), inventory)
+    return pairs.select(
+        "seq", "inventory_id", F.unix_micros("changed_at").alias("changed_us"),
+        F.col("set_quantity").cast("long").alias("set_quantity"),
+        F.col("quantity_delta").cast("long").alias("quantity_delta"),
+        F.col("set_reserved_quantity").cast("long").alias("set_reserved_quantity"),
+        norm("set_status").alias("set_status"), _day("set_last_physical_count").alias("set_lpc_day"),
+        "product_id", "batch_number", _day("manufacturing_date").alias("mfg_day"),
+        _day("expiry_date").alias("expiry_day"), F.col("quantity").cast("long").alias("quantity"),
+        F.col("reserved_quantity").cast("long").alias("reserved_quantity"), norm("status").alias("status"),
+        _day("last_physical_count").alias("lpc_day"))
+
+
+def feed_revisions(updates: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Streaming change-feed rows with `rev` and `late`, from per-batch keyed state."""
+    return (targeted_pairs(updates, inventory).groupBy("inventory_id")
+            .applyInPandasWithState(S.feed_state, S.FEED_OUTPUT_SCHEMA, S.FEED_STATE_SCHEMA, "append",
+                                    GroupStateTimeout.NoTimeout))
+
+
+def as_feed(rev_rows: DataFrame) -> DataFrame:
+    """Revision rows in the change feed's columns and types (plus rev and late)."""
+    def q(c: str) -> Column:
+        return F.col(c).cast("int")
+
+    return rev_rows.select(
+        "seq", "inventory_id", F.timestamp_micros("changed_us").alias("changed_at"), "product_id", "batch_number",
+        F.date_from_unix_date("mfg_day").alias("manufacturing_date"),
+        F.date_from_unix_date("expiry_day").alias("expiry_date"),
+        q("old_quantity").alias("old_quantity"), q("new_quantity").alias("new_quantity"),
+        q("old_reserved_quantity").alias("old_reserved_quantity"),
+        q("new_reserved_quantity").alias("new_reserved_quantity"),
+        available(q("old_quantity"), q("old_reserved_quantity")).alias("old_available"),
+        available(q("new_quantity"), q("new_reserved_quantity")).alias("new_available"),
+        "old_status", "new_status",
+        F.date_from_unix_date("old_lpc_day").alias("old_last_physical_count"),
+        F.date_from_unix_date("new_lpc_day").alias("new_last_physical_count"),
+        "rev", "late")
+
+
+def latest(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The highest revision of every row key (partial aggregation; no global sort)."""
+    others = [c for c in rows.columns if c not in keys]
+    return (rows.groupBy(*keys).agg(F.max_by(F.struct(*others), "rev").alias("_r"))
+            .select(*keys, "_r.*"))
+
+
+# --- rule flags over streaming feed rows --------------------------------------------------------
+# Rules are evaluated as flags on every emitted revision, so a revision can also withdraw an
+# alert that an earlier revision raised.
+
+def update_rule_flags(feed: DataFrame, products: DataFrame, reorder_points: DataFrame) -> DataFrame:
+    """(seq, inventory_id, rule, rev, fires, alert columns) for low stock, out of stock, discrepancy."""
+    pol = policies(reorder_points).select("product_id", "reorder_point")
+    named = feed.join(products.select("product_id", "product_name"), "product_id").join(pol, "product_id", "left")
+    low = (F.col("reorder_point").isNotNull() & (F.col("new_available") > 0)
+           & (F.col("new_available") < F.col("reorder_point")))
+    out = F.col("new_available") == 0
+    new_count = F.col("new_last_physical_count").isNotNull() & (
+        F.col("old_last_physical_count").isNull()
+        | (F.col("new_last_physical_count") > F.col("old_last_physical_count")))
+    moved = F.abs(F.col("new_quantity").cast("long") - F.col("old_quantity").cast("long")) > 5
+    size = F.lit(2) * F.col("reorder_point").cast("long") - F.col("new_available")
+    rules = F.array(
+        F.struct(F.lit("low_stock").alias("rule"), F.coalesce(low, F.lit(False)).alias("fires"),
+                 M.low_stock_update_message("product_name", "new_available").alias("message"),
+                 M.low_stock_update_action("product_name", size).alias("recommended_action")),
+        F.struct(F.lit("out_of_stock").alias("rule"), F.coalesce(out, F.lit(False)).alias("fires"),
+                 M.out_of_stock_message("product_name").alias("message"),
+                 M.out_of_stock_action("product_name").alias("recommended_action")),
+        F.struct(F.lit("discrepancy").alias("rule"), F.coalesce(new_count & moved, F.lit(False)).alias("fires"),
+                 M.count_discrepancy_message("product_name", "old_quantity", "new_quantity").alias("message"),
+                 F.lit(M.COUNT_DISCREPANCY_ACTION).alias("recommended_action")),
+    )
+    return named.select("seq", "inventory_id", "product_id", "changed_at", "rev",
+                        F.explode(rules).alias("_r")).select(
+        "seq", "inventory_id", F.col("_r.rule").alias("rule"), "product_id", "changed_at", "rev",
+        F.col("_r.fires").alias("fires"),
+        F.when(F.col("_r.rule") == "discrepancy", F.lit("DISCREPANCY")).otherwise(F.lit("LOW_STOCK")).alias("alert_type"),
+        F.lit("CRITICAL").alias("severity"), F.col("_r.message").alias("message"),
+        F.col("_r.recommended_action").alias("recommended_action"))
+
+
+def transaction_revisions(feed: DataFrame) -> DataFrame:
+    """Movement-log rows of every revision, with `fires` telling whether the change is logged."""
+    q_new, q_old = F.col("new_quantity"), F.col("old_quantity")
+    changed = F.coalesce((q_new != q_old) | (F.col("new_status") != F.col("old_status")), F.lit(False))
+    kind = (F.when(q_new > q_old, F.lit("RECEIVED")).when(q_new < q_old, F.lit("SOLD"))
+            .otherwise(F.lit("ADJUSTED")))
+    return feed.select(
+        "seq", "product_id", "inventory_id", kind.alias("transaction_type"),
+        F.abs(q_new - q_old).cast("int").alias("quantity"),
+        M.auto_reference(F.col("changed_at")).alias("reference_number"),
+        M.auto_notes("batch_number").alias("notes"), F.lit(M.SYSTEM_USER).alias("performed_by"),
+        F.col("changed_at").alias("created_at"), "rev", changed.alias("fires"))
+
+
+# --- FIFO ----------------------------------------------------------------------------------
+
+_FIFO_INPUT = ["kind", "seq", "inventory_id", "changed_us", "set_quantity", "quantity_delta",
+               "set_reserved_quantity", "set_status", "set_lpc_day", "product_id", "batch_number", "mfg_day",
+               "expiry_day", "quantity", "reserved_quantity", "status", "lpc_day"]
+
+
+def fifo_revisions(updates: DataFrame, inventory: DataFrame, inventory_stream: DataFrame) -> DataFrame:
+    """Pick judgements per product from keyed state seeded by the snapshot read as a stream."""
+    pairs = targeted_pairs(updates, inventory).withColumn("kind", F.lit(1))
+    snap = inventory_stream.select(
+        F.lit(0).alias("kind"), F.lit(None).cast("long").alias("seq"), "inventory_id",
+        F.lit(None).cast("long").alias("changed_us"),
+        *[F.lit(None).cast("long").alias(c) for c in ("set_quantity", "quantity_delta", "set_reserved_quantity")],
+        F.lit(None).cast("string").alias("set_status"), F.lit(None).cast("int").alias("set_lpc_day"),
+        "product_id", "batch_number", _day("manufacturing_date").alias("mfg_day"),
+        _day("expiry_date").alias("expiry_day"), F.col("quantity").cast("long").alias("quantity"),
+        F.col("reserved_quantity").cast("long").alias("reserved_quantity"), norm("status").alias("status"),
+        _day("last_physical_count").alias("lpc_day")).where(F.col("product_id").isNotNull())
+    rows = pairs.select(*_FIFO_INPUT).unionByName(snap.select(*_FIFO_INPUT))
+    return (rows.groupBy("product_id")
+            .applyInPandasWithState(S.fifo_state, S.FIFO_OUTPUT_SCHEMA, S.FEED_STATE_SCHEMA, "append",
+                                    GroupStateTimeout.NoTimeout))
+
+
+def fifo_alerts(latest_rows: DataFrame, inventory: DataFrame, products: DataFrame) -> DataFrame:
+    hits = (latest_rows.where(F.col("fires"))
+            .join(inventory.select("inventory_id", "batch_number"), "inventory_id")
+            .join(products.select("product_id", "product_name"), "product_id"))
+    return hits.select("seq", "inventory_id", "product_id", F.timestamp_micros("changed_us").alias("changed_at"),
+                       F.lit("FIFO_WARNING").alias("alert_type"), F.lit("WARNING").alias("severity"),
+                       M.fifo_message("product_name", "batch_number").alias("message"),
+                       F.lit(M.FIFO_ACTION).alias("recommended_action"))

@@ -1,0 +1,216 @@
+"""Keyed state for the streaming replays, run by `applyInPandasWithState`.
+
+Updates can arrive late or twice, and in any micro-batch split, yet each batch must see its
+updates applied in seq order exactly once. Each key therefore keeps its applied history with the
+after-image of every step. New rows are merged by seq; when one lands before rows already
+applied, the key's images are recomputed from that point, re-emitted with a higher revision,
+and flagged as late. Readers keep the highest revision of every row, so the final result is
+the same as one replay in seq order.
+
+The history of a key grows with its updates; it is kept as compact JSON lists. Values cross
+into Python as plain numbers: timestamps as epoch microseconds, dates as epoch days.
+"""
+
+from __future__ import annotations
+
+import bisect
+import json
+import math
+
+import pandas as pd
+
+FEED_STATE_SCHEMA = "history STRING"
+
+# Columns of the targeted update pairs handed to the state functions (Spark side prepares them).
+PAIR_COLUMNS = ["seq", "inventory_id", "changed_us", "set_quantity", "quantity_delta", "set_reserved_quantity",
+                "set_status", "set_lpc_day", "product_id", "batch_number", "mfg_day", "expiry_day",
+                "quantity", "reserved_quantity", "status", "lpc_day"]
+
+FEED_OUTPUT_SCHEMA = (
+    "seq BIGINT, inventory_id BIGINT, changed_us BIGINT, product_id BIGINT, batch_number STRING, mfg_day INT, "
+    "expiry_day INT, old_quantity BIGINT, new_quantity BIGINT, old_reserved_quantity BIGINT, "
+    "new_reserved_quantity BIGINT, old_status STRING, new_status STRING, old_lpc_day INT, new_lpc_day INT, "
+    "rev BIGINT, late BOOLEAN")
+
+FIFO_OUTPUT_SCHEMA = "seq BIGINT, inventory_id BIGINT, product_id BIGINT, changed_us BIGINT, fires BOOLEAN, rev BIGINT"
+
+
+def _v(x):
+    """A pandas cell as a plain Python value (NaN and NaT become None, floats of ints become ints)."""
+    if x is None:
+        return None
+    if isinstance(x, float):
+        if math.isnan(x):
+            return None
+        return int(x) if x.is_integer() else x
+    if x is pd.NaT:
+        return None
+    if hasattr(x, "item"):
+        return x.item()
+    return x
+
+
+def step(state: list, u: list) -> list:
+    """One update on a batch state [quantity, reserved, status, count day]: sets, then the delta."""
+    q, r, s, c = state
+    set_q, delta, set_r, set_s, set_c = u
+    if set_q is not None:
+        q = set_q
+    if delta is not None and q is not None:
+        q = q + delta
+    if set_r is not None:
+        r = set_r
+    if set_s is not None:
+        s = set_s
+    if set_c is not None:
+        c = set_c
+    return [q, r, s, c]
+
+
+def _rows(pdfs) -> list[dict]:
+    out = []
+    for pdf in pdfs:
+        for rec in pdf.to_dict("records"):
+            out.append({k: _v(v) for k, v in rec.items()})
+    return out
+
+
+def _frame(rows: list[dict], columns: list[str]) -> pd.DataFrame:
+    return pd.DataFrame(rows, columns=columns).astype(object)
+
+
+# --- per-batch change feed -------------------------------------------------------------------
+
+_FEED_COLS = [c.split(" ")[0] for c in FEED_OUTPUT_SCHEMA.split(", ")]
+
+
+def feed_state(key, pdfs, state):
+    """Keyed by inventory_id: merge new updates into the batch's history and emit changed images."""
+    rows = _rows(pdfs)
+    if state.exists:
+        st = json.loads(state.get[0])
+    else:
+        first = rows[0]
+        st = {"snap": [first["quantity"], first["reserved_quantity"], first["status"], first["lpc_day"]],
+              "static": [first["product_id"], first["batch_number"], first["mfg_day"], first["expiry_day"]],
+              "hist": [], "rev": 0}
+    hist = st["hist"]  # [seq, changed_us, set_q, delta, set_r, set_s, set_c, q, r, s, c]
+    known = {h[0] for h in hist}
+    fresh = {}
+    for r in rows:
+        if r["seq"] not in known and r["seq"] not in fresh:
+            fresh[r["seq"]] = [r["seq"], r["changed_us"], r["set_quantity"], r["quantity_delta"],
+                               r["set_reserved_quantity"], r["set_status"], r["set_lpc_day"]]
+    if not fresh:
+        return
+    last_applied = hist[-1][0] if hist else None
+    seqs = [h[0] for h in hist]
+    start = bisect.bisect_left(seqs, min(fresh))
+    tail = [h[:7] for h in hist[start:]] + list(fresh.values())
+    tail.sort(key=lambda h: h[0])
+    cur = hist[start - 1][7:] if start > 0 else list(st["snap"])
+    st["rev"] += 1
+    out = []
+    recomputed = []
+    pid, batch, mfg, expiry = st["static"]
+    for h in tail:
+        new = step(cur, h[2:7])
+        recomputed.append(h + new)
+        out.append({"seq": h[0], "inventory_id": key[0], "changed_us": h[1], "product_id": pid,
+                    "batch_number": batch, "mfg_day": mfg, "expiry_day": expiry,
+                    "old_quantity": cur[0], "new_quantity": new[0], "old_reserved_quantity": cur[1],
+                    "new_reserved_quantity": new[1], "old_status": cur[2], "new_status": new[2],
+                    "old_lpc_day": cur[3], "new_lpc_day": new[3], "rev": st["rev"],
+                    "late": bool(h[0] in fresh and last_applied is not None and h[0] < last_applied)})
+        cur = new
+    st["hist"] = hist[:start] + recomputed
+    state.update((json.dumps(st),))
+    yield _frame(out, _FEED_COLS)
+
+
+# --- per-product FIFO ------------------------------------------------------------------------
+
+_FIFO_COLS = [c.split(" ")[0] for c in FIFO_OUTPUT_SCHEMA.split(", ")]
+
+
+def fifo_state(key, pdfs, state):
+    """Keyed by product_id: replay the product's batches and judge every pick against the others.
+
+    Rows with kind 0 are snapshot batches, kind 1 targeted updates. A pick (quantity falls on a
+    batch with an expiry date) fires when another batch of the product made earlier holds
+    available units just before the pick's seq.
+    """
+    rows = _rows(pdfs)
+    st = json.loads(state.get[0]) if state.exists else {"batches": {}, "hist": [], "rev": 0}
+    batches = st["batches"]  # id -> [mfg, q0, r0, s0, c0, expiry]
+    known = {(h[0], h[1]) for h in st["hist"]}
+    fresh, new_batch = [], False
+    for r in rows:
+        bid = str(r["inventory_id"])
+        if bid not in batches:
+            batches[bid] = [r["mfg_day"], r["quantity"], r["reserved_quantity"], r["status"], r["lpc_day"],
+                            r["expiry_day"]]
+            new_batch = True
+        if r["kind"] == 1 and (r["seq"], r["inventory_id"]) not in known:
+            known.add((r["seq"], r["inventory_id"]))
+            fresh.append([r["seq"], r["inventory_id"], r["changed_us"], r["set_quantity"], r["quantity_delta"],
+                          r["set_reserved_quantity"], r["set_status"], r["set_lpc_day"]])
+    if not fresh and not new_batch:
+        return
+    hist = sorted(st["hist"] + fresh, key=lambda h: (h[0], h[1]))
+    first_new = min([h[0] for h in fresh], default=None)
+    emit_from = None if new_batch else first_new
+
+    cur = {b: [v[1], v[2], v[3], v[4]] for b, v in batches.items()}
+    stocked: dict[int, int] = {}
+    days: list[int] = []
+
+    def avail(b):
+        q, r = cur[b][0], cur[b][1]
+        return None if q is None or r is None else q - r
+
+    def add(b, sign):
+        mfg = batches[b][0]
+        a = avail(b)
+        if mfg is None or a is None or a <= 0:
+            return
+        n = stocked.get(mfg, 0) + sign
+        if n == 0:
+            stocked.pop(mfg)
+            days.pop(bisect.bisect_left(days, mfg))
+        else:
+            if mfg not in stocked:
+                bisect.insort(days, mfg)
+            stocked[mfg] = n
+
+    for b in cur:
+        add(b, 1)
+    st["rev"] += 1
+    out = []
+    i = 0
+    while i < len(hist):
+        j = i
+        while j < len(hist) and hist[j][0] == hist[i][0]:
+            j += 1
+        group = hist[i:j]
+        news = {}
+        for h in group:
+            b = str(h[1])
+            old, new = cur[b], step(cur[b], h[3:8])
+            news[b] = new
+            if emit_from is None or h[0] >= emit_from:
+                mfg, expiry = batches[b][0], batches[b][5]
+                picked = (old[0] is not None and new[0] is not None and new[0] < old[0]
+                          and expiry is not None and mfg is not None)
+                fires = bool(picked and days and days[0] < mfg)
+                out.append({"seq": h[0], "inventory_id": h[1], "product_id": key[0], "changed_us": h[2],
+                            "fires": fires, "rev": st["rev"]})
+        for b, new in news.items():
+            add(b, -1)
+            cur[b] = new
+            add(b, 1)
+        i = j
+    st["hist"] = hist
+    state.update((json.dumps(st),))
+    if out:
+        yield _frame(out, _FIFO_COLS)
