@@ -92,7 +92,8 @@ def stream_transaction_log(spark: SparkSession, data_dir: str, max_files: int |
     feed = Q.as_feed(Q.feed_revisions(run.stream("stock_updates"), run.tables.inventory))
     rows = Q.transaction_revisions(feed)
     path = run.to_files(rows)
-    return _latest_fired(run.read(path, rows.schema), ["seq", "inventory_id"])
+    logged = _latest_fired(run.read(path, rows.schema), ["seq", "inventory_id"])
+    return logged.select(*[c for c in rows.columns if c not in ("rev", "fires")])
 
 
 def stream_fifo_violations(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
