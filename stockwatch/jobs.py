@@ -23,7 +23,7 @@ from stockwatch.operators.ids import assign_ids, max_id
 from stockwatch.plans import backfill
 from stockwatch.plans.process_changes import process_changes as run_period
 from stockwatch.session import prepare
-from stockwatch.sources.store import TableStore, input_key, warehouse_root
+from stockwatch.sources.store import TableStore, checkpoint_root, input_key, warehouse_root
 from stockwatch.sources.tables import Tables
 
 AS_OF = S.DEFAULT_AS_OF
@@ -250,8 +250,11 @@ def transaction_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fifo_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """FIFO warnings; the change feed is checkpointed once, as the rule reads it three times."""
     t, _ = _open(spark, data_dir)
-    return C.fifo_violations(_feed(t, with_links=True), t.inventory, t.products)
+    checkpoint_root(spark)
+    feed = _feed(t, with_links=True).checkpoint(eager=True)
+    return C.fifo_violations(feed, t.inventory, t.products)
 
 
 def low_stock_with_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,10 @@
 
 Each job runs with an `availableNow` trigger: it processes whatever has arrived and stops,
 which suits scheduled runs and catch-up after an outage; a long-running deployment uses the same
-query with a processing-time trigger. Checkpoints live in the session's checkpoint folder and
-outputs in the versioned store, both in folders named for the data folder, so a rerun resumes
-where the last run stopped without losing or repeating rows.
+query with a processing-time trigger. Outputs live in the versioned store and stream checkpoints
+beside them (or under `spark.sql.streaming.checkpointLocation` when the session names one), in
+folders named for the data folder, so a rerun resumes where the last run stopped without losing
+or repeating rows.
 """
 
 from __future__ import annotations
@@ -36,7 +37,10 @@ class StreamRun:
         key = input_key(data_dir)
         self.store = TableStore(spark, f"{warehouse_root(spark)}/{key}")
         self.out = self.store.folder(f"streams/{name}-{STATE_VERSION}")
-        self.checkpoint = f"{checkpoint_root(spark)}/stockwatch-streams/{key}/{name}-{STATE_VERSION}"
+        shared = spark.conf.get("spark.sql.streaming.checkpointLocation", None)
+        self.checkpoint = (f"{shared.rstrip('/')}/stockwatch/{key}/{name}-{STATE_VERSION}" if shared
+                           else self.store.folder(f"_stream_checkpoints/{name}-{STATE_VERSION}"))
+        checkpoint_root(spark)
         self.max_files = max_files
 
     def stream(self, table: str) -> DataFrame:

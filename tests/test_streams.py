@@ -23,7 +23,13 @@ STREAMED = {"stock_updates", "stock_receipts", "alerts", "alert_resolutions", "s
 
 
 def _split_copy(spark, data_dir: str, target: str, parts: int, only_first: int | None = None) -> None:
-    """Copy the tables; streamed tables become folders of `parts` files in scrambled order."""
+    """Copy the tables; streamed tables become folders of files that each hold every n-th key.
+
+    Each file spans the whole key range, so later files bring rows older than ones already
+    read (late rows); the last file of the update feed repeats rows already delivered.
+    """
+    from pyspark.sql import functions as F
+
     for name in TABLES:
         src = os.path.join(data_dir, f"{name}.parquet")
         dst = os.path.join(target, f"{name}.parquet")
@@ -31,25 +37,22 @@ def _split_copy(spark, data_dir: str, target: str, parts: int, only_first: int |
             if not os.path.exists(dst):
                 shutil.copy(src, dst)
             continue
-        pdf = read_table(spark, data_dir, name).toPandas()
-        key = schemas.column_names(name)[0]
-        # scramble: reverse every other block, so rows arrive late relative to seq order
-        pdf = pdf.sort_values(key).reset_index(drop=True)
-        blocks = [pdf.iloc[i::parts] for i in range(parts)]
+        df = read_table(spark, data_dir, name)
+        key = F.col(schemas.column_names(name)[0])
+        blocks = [df.where(F.pmod(F.xxhash64(key), F.lit(parts)) == i) for i in range(parts)]
         if name == "stock_updates":
-            blocks[-1] = blocks[-1].iloc[::-1]
-            blocks.append(pdf.iloc[::7])  # redelivered copies
+            blocks.append(df.where(F.pmod(F.xxhash64(key), F.lit(7)) == 0))
         os.makedirs(dst, exist_ok=True)
         for i, block in enumerate(blocks):
             if only_first is not None and i >= only_first:
                 break
-            block_df = spark.createDataFrame(block.astype(object).where(block.notna(), None).values.tolist(),
-                                             schemas.struct_type(name))
-            path = os.path.join(dst, f"part-{i:03d}")
-            if not os.path.exists(path):
-                block_df.coalesce(1).write.parquet(path + ".tmp")
-                produced = [f for f in os.listdir(path + ".tmp") if f.endswith(".parquet")][0]
-                os.rename(os.path.join(path + ".tmp", produced), path + ".parquet")
+            path = os.path.join(dst, f"part-{i:03d}.parquet")
+            if os.path.exists(path):
+                continue
+            staging = os.path.join(target, f"staging-{name}-{i}")
+            block.coalesce(1).write.parquet(staging)
+            produced = [f for f in os.listdir(staging) if f.endswith(".parquet")][0]
+            os.rename(os.path.join(staging, produced), path)
 
 
 PAIRS = [
