@@ -354,7 +354,8 @@ def ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     t, store = _open(spark, data_dir)
     products, _, inventory, _ = _ingest_all(t)
     accepted, rejected = ingest.ingest_transactions(t.transactions, products, inventory)
-    dated = accepted.withColumn("created_date", F.to_date("created_at"))
+    # one task per date, so each date folder gets few files instead of one per shuffle partition
+    dated = accepted.withColumn("created_date", F.to_date("created_at")).repartition("created_date")
     written = store.commit(replace={"clean_transactions": dated, "quarantine_transactions": rejected},
                            partition_by={"clean_transactions": ["created_date"]})
     return store.spark.read.parquet(written["clean_transactions"]).select(*accepted.columns)

@@ -24,7 +24,12 @@ from stockwatch.sources.store import TableStore, checkpoint_root, input_key, war
 from stockwatch.sources.tables import Tables, stream_table
 from stockwatch.streaming import queries as Q
 
-STATE_VERSION = "v1"
+STATE_VERSION = "v2"
+
+# Keys per state bucket: each state key costs a fixed overhead per micro-batch, so keyed state
+# holds a bucket of batches (or products) rather than one.
+BATCHES_PER_BUCKET = 64
+PRODUCTS_PER_BUCKET = 8
 
 
 class StreamRun:
@@ -43,6 +48,21 @@ class StreamRun:
         checkpoint_root(spark)
         self.max_files = max_files
 
+    def state_buckets(self, table: str, per_bucket: int) -> int:
+        """Number of state buckets, fixed at the first run of this checkpoint.
+
+        Sized from the static table (about `per_bucket` keys each); later runs read the stored
+        value, since state is keyed by bucket and must not be re-hashed under a running query.
+        """
+        path = f"{self.checkpoint}/state_buckets"
+        fs = self.store._fs
+        if fs.exists(path):
+            return int(fs.read_text(path).strip())
+        rows = getattr(self.tables, table).count()
+        value = max(16, -(-rows // per_bucket))
+        fs.write_text(path, str(value))
+        return value
+
     def stream(self, table: str) -> DataFrame:
         return stream_table(self.spark, table, self.tables.path(table), self.max_files)
 
@@ -68,7 +88,8 @@ def _latest_fired(rows: DataFrame, keys: list[str]) -> DataFrame:
 def stream_change_feed(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """The change feed kept up to date as updates stream in; `late` rows are reported separately."""
     run = StreamRun(spark, data_dir, "change_feed", max_files)
-    revs = Q.as_feed(Q.feed_revisions(run.stream("stock_updates"), run.tables.inventory))
+    revs = Q.as_feed(Q.feed_revisions(run.stream("stock_updates"), run.tables.inventory,
+                                      run.state_buckets("inventory", BATCHES_PER_BUCKET)))
     path = run.to_files(revs)
     return Q.latest(run.read(path, revs.schema), ["seq", "inventory_id"]).drop("rev", "late")
 
@@ -84,7 +105,8 @@ def stream_update_alerts(spark: SparkSession, data_dir: str, max_files: int | No
     """Low-stock, out-of-stock and count-discrepancy alerts as updates stream in."""
     run = StreamRun(spark, data_dir, "update_alerts", max_files)
     t = run.tables
-    feed = Q.as_feed(Q.feed_revisions(run.stream("stock_updates"), t.inventory))
+    feed = Q.as_feed(Q.feed_revisions(run.stream("stock_updates"), t.inventory,
+                                      run.state_buckets("inventory", BATCHES_PER_BUCKET)))
     flags = Q.update_rule_flags(feed, t.products, t.reorder_points)
     path = run.to_files(flags)
     return _latest_fired(run.read(path, flags.schema), ["seq", "inventory_id", "rule"])
@@ -93,7 +115,8 @@ def stream_update_alerts(spark: SparkSession, data_dir: str, max_files: int | No
 def stream_transaction_log(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Movement-log rows as updates stream in."""
     run = StreamRun(spark, data_dir, "transaction_log", max_files)
-    feed = Q.as_feed(Q.feed_revisions(run.stream("stock_updates"), run.tables.inventory))
+    feed = Q.as_feed(Q.feed_revisions(run.stream("stock_updates"), run.tables.inventory,
+                                      run.state_buckets("inventory", BATCHES_PER_BUCKET)))
     rows = Q.transaction_revisions(feed)
     path = run.to_files(rows)
     logged = _latest_fired(run.read(path, rows.schema), ["seq", "inventory_id"])
@@ -104,7 +127,8 @@ def stream_fifo_violations(spark: SparkSession, data_dir: str, max_files: int |
     """FIFO warnings as updates stream in, judged per product against its batches' state."""
     run = StreamRun(spark, data_dir, "fifo_violations", max_files)
     t = run.tables
-    revs = Q.fifo_revisions(run.stream("stock_updates"), t.inventory, run.stream("inventory"))
+    revs = Q.fifo_revisions(run.stream("stock_updates"), t.inventory, run.stream("inventory"),
+                            run.state_buckets("products", PRODUCTS_PER_BUCKET))
     path = run.to_files(revs)
     return Q.fifo_alerts(Q.latest(run.read(path, revs.schema), ["seq", "inventory_id"]), t.inventory, t.products)
 

@@ -39,9 +39,15 @@ def targeted_pairs(updates: DataFrame, inventory: DataFrame) -> DataFrame:
         _day("last_physical_count").alias("lpc_day"))
 
 
-def feed_revisions(updates: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Streaming change-feed rows with `rev` and `late`, from per-batch keyed state."""
-    return (targeted_pairs(updates, inventory).groupBy("inventory_id")
+def state_bucket(key: str, buckets: int) -> Column:
+    """The state key of a batch or product: a stable hash bucket (fixed for a query's lifetime)."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).alias("_bucket")
+
+
+def feed_revisions(updates: DataFrame, inventory: DataFrame, buckets: int) -> DataFrame:
+    """Streaming change-feed rows with `rev` and `late`, from keyed state per bucket of batches."""
+    pairs = targeted_pairs(updates, inventory)
+    return (pairs.select(state_bucket("inventory_id", buckets), *pairs.columns).groupBy("_bucket")
             .applyInPandasWithState(S.feed_state, S.FEED_OUTPUT_SCHEMA, S.FEED_STATE_SCHEMA, "append",
                                     GroupStateTimeout.NoTimeout))
 
@@ -130,7 +136,8 @@ _FIFO_INPUT = ["kind", "seq", "inventory_id", "changed_us", "set_quantity", "qua
                "expiry_day", "quantity", "reserved_quantity", "status", "lpc_day"]
 
 
-def fifo_revisions(updates: DataFrame, inventory: DataFrame, inventory_stream: DataFrame) -> DataFrame:
+def fifo_revisions(updates: DataFrame, inventory: DataFrame, inventory_stream: DataFrame,
+                   buckets: int) -> DataFrame:
     """Pick judgements per product from keyed state seeded by the snapshot read as a stream."""
     pairs = targeted_pairs(updates, inventory).withColumn("kind", F.lit(1))
     snap = inventory_stream.select(
@@ -143,7 +150,7 @@ def fifo_revisions(updates: DataFrame, inventory: DataFrame, inventory_stream: D
         F.col("reserved_quantity").cast("long").alias("reserved_quantity"), norm("status").alias("status"),
         _day("last_physical_count").alias("lpc_day")).where(F.col("product_id").isNotNull())
     rows = pairs.select(*_FIFO_INPUT).unionByName(snap.select(*_FIFO_INPUT))
-    return (rows.groupBy("product_id")
+    return (rows.select(state_bucket("product_id", buckets), *rows.columns).groupBy("_bucket")
             .applyInPandasWithState(S.fifo_state, S.FIFO_OUTPUT_SCHEMA, S.FEED_STATE_SCHEMA, "append",
                                     GroupStateTimeout.NoTimeout))
 

@@ -17,6 +17,7 @@ import bisect
 import json
 import math
 
+import numpy as np
 import pandas as pd
 
 FEED_STATE_SCHEMA = "history STRING"
@@ -70,13 +71,17 @@ def step(state: list, u: list) -> list:
 def _rows(pdfs) -> list[dict]:
     out = []
     for pdf in pdfs:
-        for rec in pdf.to_dict("records"):
-            out.append({k: _v(v) for k, v in rec.items()})
+        names = list(pdf.columns)
+        out.extend({k: _v(x) for k, x in zip(names, rec)} for rec in pdf.to_numpy(dtype=object).tolist())
     return out
 
 
 def _frame(rows: list[dict], columns: list[str]) -> pd.DataFrame:
-    return pd.DataFrame(rows, columns=columns).astype(object)
+    """Rows as a pandas frame of object columns (built from one array: cheap per key)."""
+    cells = np.empty((len(rows), len(columns)), dtype=object)
+    for i, r in enumerate(rows):
+        cells[i] = [r[c] for c in columns]
+    return pd.DataFrame(cells, columns=columns, copy=False)
 
 
 # --- per-batch change feed -------------------------------------------------------------------
@@ -84,12 +89,9 @@ def _frame(rows: list[dict], columns: list[str]) -> pd.DataFrame:
 _FEED_COLS = [c.split(" ")[0] for c in FEED_OUTPUT_SCHEMA.split(", ")]
 
 
-def feed_state(key, pdfs, state):
-    """Keyed by inventory_id: merge new updates into the batch's history and emit changed images."""
-    rows = _rows(pdfs)
-    if state.exists:
-        st = json.loads(state.get[0])
-    else:
+def _advance_batch(st: dict | None, inventory_id, rows: list[dict]) -> tuple[dict, list[dict]]:
+    """Merge one batch's new updates into its state; return the state and the rows to emit."""
+    if st is None:
         first = rows[0]
         st = {"snap": [first["quantity"], first["reserved_quantity"], first["status"], first["lpc_day"]],
               "static": [first["product_id"], first["batch_number"], first["mfg_day"], first["expiry_day"]],
@@ -102,21 +104,18 @@ def feed_state(key, pdfs, state):
             fresh[r["seq"]] = [r["seq"], r["changed_us"], r["set_quantity"], r["quantity_delta"],
                                r["set_reserved_quantity"], r["set_status"], r["set_lpc_day"]]
     if not fresh:
-        return
+        return st, []
     last_applied = hist[-1][0] if hist else None
-    seqs = [h[0] for h in hist]
-    start = bisect.bisect_left(seqs, min(fresh))
-    tail = [h[:7] for h in hist[start:]] + list(fresh.values())
-    tail.sort(key=lambda h: h[0])
+    start = bisect.bisect_left([h[0] for h in hist], min(fresh))
+    tail = sorted([h[:7] for h in hist[start:]] + list(fresh.values()), key=lambda h: h[0])
     cur = hist[start - 1][7:] if start > 0 else list(st["snap"])
     st["rev"] += 1
-    out = []
-    recomputed = []
+    out, recomputed = [], []
     pid, batch, mfg, expiry = st["static"]
     for h in tail:
         new = step(cur, h[2:7])
         recomputed.append(h + new)
-        out.append({"seq": h[0], "inventory_id": key[0], "changed_us": h[1], "product_id": pid,
+        out.append({"seq": h[0], "inventory_id": inventory_id, "changed_us": h[1], "product_id": pid,
                     "batch_number": batch, "mfg_day": mfg, "expiry_day": expiry,
                     "old_quantity": cur[0], "new_quantity": new[0], "old_reserved_quantity": cur[1],
                     "new_reserved_quantity": new[1], "old_status": cur[2], "new_status": new[2],
@@ -124,7 +123,32 @@ def feed_state(key, pdfs, state):
                     "late": bool(h[0] in fresh and last_applied is not None and h[0] < last_applied)})
         cur = new
     st["hist"] = hist[:start] + recomputed
-    state.update((json.dumps(st),))
+    return st, out
+
+
+def _by(rows: list[dict], col: str) -> dict:
+    groups: dict = {}
+    for r in rows:
+        groups.setdefault(r[col], []).append(r)
+    return groups
+
+
+def feed_state(key, pdfs, state):
+    """Keyed by a bucket of batches: merge each batch's new updates and emit its changed images.
+
+    State is kept per bucket rather than per batch because each state key costs a fixed
+    overhead per micro-batch; the bucket holds a map from batch id to that batch's state.
+    """
+    rows = _rows(pdfs)
+    buckets = json.loads(state.get[0]) if state.exists else {}
+    out = []
+    for inventory_id, batch_rows in _by(rows, "inventory_id").items():
+        st, emitted = _advance_batch(buckets.get(str(inventory_id)), inventory_id, batch_rows)
+        buckets[str(inventory_id)] = st
+        out.extend(emitted)
+    if not out:
+        return
+    state.update((json.dumps(buckets),))
     yield _frame(out, _FEED_COLS)
 
 
@@ -134,14 +158,28 @@ _FIFO_COLS = [c.split(" ")[0] for c in FIFO_OUTPUT_SCHEMA.split(", ")]
 
 
 def fifo_state(key, pdfs, state):
-    """Keyed by product_id: replay the product's batches and judge every pick against the others.
+    """Keyed by a bucket of products: replay each product's batches and judge its picks.
 
     Rows with kind 0 are snapshot batches, kind 1 targeted updates. A pick (quantity falls on a
     batch with an expiry date) fires when another batch of the product made earlier holds
     available units just before the pick's seq.
     """
     rows = _rows(pdfs)
-    st = json.loads(state.get[0]) if state.exists else {"batches": {}, "hist": [], "rev": 0}
+    buckets = json.loads(state.get[0]) if state.exists else {}
+    out = []
+    for product_id, product_rows in _by(rows, "product_id").items():
+        st, emitted = _advance_product(buckets.get(str(product_id)), product_id, product_rows)
+        buckets[str(product_id)] = st
+        out.extend(emitted)
+    if not out:
+        return
+    state.update((json.dumps(buckets),))
+    yield _frame(out, _FIFO_COLS)
+
+
+def _advance_product(st: dict | None, product_id, rows: list[dict]) -> tuple[dict, list[dict]]:
+    """Merge one product's new rows into its state; return the state and the judgements to emit."""
+    st = st or {"batches": {}, "hist": [], "rev": 0}
     batches = st["batches"]  # id -> [mfg, q0, r0, s0, c0, expiry]
     known = {(h[0], h[1]) for h in st["hist"]}
     fresh, new_batch = [], False
@@ -156,7 +194,7 @@ def fifo_state(key, pdfs, state):
             fresh.append([r["seq"], r["inventory_id"], r["changed_us"], r["set_quantity"], r["quantity_delta"],
                           r["set_reserved_quantity"], r["set_status"], r["set_lpc_day"]])
     if not fresh and not new_batch:
-        return
+        return st, []
     hist = sorted(st["hist"] + fresh, key=lambda h: (h[0], h[1]))
     first_new = min([h[0] for h in fresh], default=None)
     emit_from = None if new_batch else first_new
@@ -203,7 +241,7 @@ def fifo_state(key, pdfs, state):
                 picked = (old[0] is not None and new[0] is not None and new[0] < old[0]
                           and expiry is not None and mfg is not None)
                 fires = bool(picked and days and days[0] < mfg)
-                out.append({"seq": h[0], "inventory_id": h[1], "product_id": key[0], "changed_us": h[2],
+                out.append({"seq": h[0], "inventory_id": h[1], "product_id": product_id, "changed_us": h[2],
                             "fires": fires, "rev": st["rev"]})
         for b, new in news.items():
             add(b, -1)
@@ -211,6 +249,4 @@ def fifo_state(key, pdfs, state):
             add(b, 1)
         i = j
     st["hist"] = hist
-    state.update((json.dumps(st),))
-    if out:
-        yield _frame(out, _FIFO_COLS)
+    return st, out
