@@ -9,6 +9,7 @@ joined stream-static. Every sink is exactly-once across restarts: Parquet file s
 
 from __future__ import annotations
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -19,6 +20,10 @@ from stockwatch.operators import changes
 from stockwatch.operators.snapshot import policies
 from stockwatch.streaming import state as S
 
+# The state functions run in executors' Python workers; shipping their module by value means
+# the workers need only pandas and numpy, not this package.
+cloudpickle.register_pickle_by_value(S)
+
 
 def _day(c: str) -> Column:
     return F.unix_date(F.col(c)).cast("int")
