@@ -27,16 +27,21 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SIMILARITY_PERCENT = 75
 HALVES = 10
 _MINIMA = 4 * HALVES
-# At a similarity of 0.75, fewer than 18 of 40 minima agree once in 100,000 pairs.
-_LEAST_AGREEING = 18
+# By their sketches, two documents with a similarity of 0.75 agree in 31 of 40 minima, and in fewer than 22
+# only once in 3,000 pairs.
+_LEAST_AGREEING = 22
 _PIVOTS = 4
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, text) to the size, a 128-bit digest and the short keys of each shingle set."""
+    """(doc_id, text) to the size, a 128-bit digest, the short keys and a sketch of each shingle set.
+
+    The sketch has three bits of every minimum, so that resemblance can be told from two numbers.
+    """
     splitter, multipliers, block = Splitter(), random_odd(_MINIMA, 11), 1 << 12
+    places = np.uint64(3) * np.arange(_MINIMA // 2, dtype=np.uint64)
     for batch in batches:
-        size, digests, halves = [], [], []
+        size, digests, halves, sketches = [], [], [], []
         for _, _, data, bounds in pieces(batch.column(1)):
             for shingles in shingle_sets(splitter.split(data, bounds)):
                 minima = np.full(_MINIMA, (1 << 64) - 1, np.uint64)
@@ -47,12 +52,14 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 digests.append((mix(shingles).sum(), mix(~shingles).sum()))
                 minima >>= np.uint64(32)
                 halves.append(minima[::2] << np.uint64(32) | minima[1::2])
+                sketches.append(((minima & np.uint64(7)).reshape(2, -1) << places).sum(axis=1))
         keys = np.array(halves, np.uint64).reshape(len(size), 2 * HALVES).view(np.int64)
-        digests = np.array(digests, np.uint64).reshape(len(size), 2).view(np.int64)
+        digests, sketches = (np.array(x, np.uint64).reshape(len(size), 2).view(np.int64) for x in (digests, sketches))
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(size, pa.int64()), pa.array(digests[:, 0]), pa.array(digests[:, 1]),
-             pa.ListArray.from_arrays(np.arange(len(size) + 1, dtype=np.int32) * 2 * HALVES, pa.array(keys.ravel()))],
-            ["doc_id", "n_shingles", "set_a", "set_b", "halves"])
+             pa.ListArray.from_arrays(np.arange(len(size) + 1, dtype=np.int32) * 2 * HALVES, pa.array(keys.ravel())),
+             pa.array(sketches[:, 0]), pa.array(sketches[:, 1])],
+            ["doc_id", "n_shingles", "set_a", "set_b", "halves", "low_bits", "high_bits"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,36 +92,46 @@ def _table_keys(nodes: DataFrame) -> DataFrame:
     return keys.join(common, "key")
 
 
-def _agreeing(a: str, b: str) -> Column:
-    """How many of the minima packed into two arrays of halves are equal."""
-    same = F.zip_with(a, b, lambda x, y: F.when(x == y, 2).when(
-        (F.shiftrightunsigned(x, 32) == F.shiftrightunsigned(y, 32)) | (F.shiftleft(x, 32) == F.shiftleft(y, 32)), 1
-    ).otherwise(0))
-    return F.aggregate(same, F.lit(0), lambda total, x: total + x)
-
+def _agreeing(other: str) -> Column:
+    """How many minima of a node seem to agree with those of another one, by their sketches."""
+    ones = F.lit(sum(1 << 3 * i for i in range(_MINIMA // 2)))
+    count = F.lit(_MINIMA)
+    for bits in ("low_bits", "high_bits"):
+        differing = F.col(bits).bitwiseXOR(F.col(f"{other}.{bits}"))
+        differing = differing.bitwiseOR(F.shiftright(differing, 1)).bitwiseOR(F.shiftright(differing, 2))
+        count -= F.bit_count(differing.bitwiseAND(ones))
+    return count
 
-def _verified(pairs: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
-    side = lambda df, name: df.select(F.col("node").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in df.columns[1:]))
-    halves = nodes.select("node", "halves")
-    likely = (pairs.distinct().join(side(halves, "a"), "a").join(side(halves, "b"), "b")
-              .where(_agreeing("halves_a", "halves_b") >= _LEAST_AGREEING).select("a", "b"))
-    shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    united = F.size("shingles_a") + F.size("shingles_b") - shared
-    return (likely.join(side(sets, "a"), "a").join(side(sets, "b"), "b")
-            .where(100 * shared >= SIMILARITY_PERCENT * united).select("a", "b"))
 
+def _likely(members: DataFrame, roots: DataFrame | None, turn: int, tried: DataFrame | None = None) -> DataFrame:
+    """Pairs (a, b) of nodes in different components that resemble each other and weren't `tried` yet.
 
-def _across(members: DataFrame, roots: DataFrame, turn: int) -> DataFrame:
-    """Pairs of nodes in different components: each bucket's nodes with a few of its nodes, drawn anew each turn."""
-    placed = (members.join(roots, "node", "left")
-              .select("key", "node", F.coalesce("root", "node").alias("root")))
-    drawn = [F.min(F.struct(F.xxhash64("node", "key", F.lit(turn * _PIVOTS + i)), "node", "root")) for i in range(_PIVOTS)]
+    Each bucket's nodes meet a few nodes of the same bucket: the lowest one in the first turn, when every
+    node is a component, then others drawn anew each turn. A node keeps its best match in each component.
+    """
+    node = ["node", "low_bits", "high_bits"]
+    placed = members.withColumn("root", F.col("node")) if roots is None else members.join(roots, "node", "left").select(
+        "key", *node, F.coalesce("root", "node").alias("root"))
+    ranks = [F.col("node")] if roots is None else [F.xxhash64("node", "key", F.lit(turn * _PIVOTS + i)) for i in range(_PIVOTS)]
     pivots = (placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"),
-                                        F.array(*drawn).alias("pivots"))
+                                        F.array(*(F.min_by(F.struct(*node, "root"), rank) for rank in ranks)).alias("pivots"))
               .where("low != high").select("key", F.explode(F.array_distinct("pivots")).alias("pivot")))
-    return (placed.join(pivots, "key").where("root != pivot.root")
-            .select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b")))
+    met = placed.join(pivots, "key").where((F.col("root") != F.col("pivot.root")) & (_agreeing("pivot") >= _LEAST_AGREEING))
+    pairs = met.select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b"), "node",
+                       F.col("pivot.root").alias("other"), _agreeing("pivot").alias("agreeing")).distinct()
+    if tried is not None:
+        pairs = pairs.join(tried, ["a", "b"], "left_anti")
+    best = pairs.groupBy("node", *([] if roots is None else ["other"])).agg(F.max(F.struct("agreeing", "a", "b")).alias("best"))
+    return best.select("best.a", "best.b").distinct()
+
+
+def _verified(likely: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets are similar enough."""
+    side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"set_{name}"))
+    shared = F.size(F.array_intersect("set_a", "set_b"))
+    united = F.size("set_a") + F.size("set_b") - shared
+    return (likely.join(side("a"), "a").join(side("b"), "b")
+            .where(100 * shared >= SIMILARITY_PERCENT * united).select("a", "b"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -123,36 +140,39 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     Returns doc_id, n_shingles (distinct five-word shingles), component_id (the lowest doc_id that
     links lead to, the document's own included) and kept (true for that document alone).
 
-    Documents with equal sets become one node first, so copies cost no pairs. Nodes that share a
-    table key are candidates. Listing all pairs of a bucket would take the square of its size, so
-    each node is compared with a few pivots only: first with the bucket's lowest node, then, as long
-    as that finds links, with newly drawn nodes of other components. Links are confirmed on the full
-    sets. What is compared in a turn is proportional to the buckets' rows, whatever their size.
+    Documents with equal sets become one node first, so copies cost no pairs. Nodes that share a table key
+    are candidates. Listing all pairs of a bucket would take the square of its size, so each node is
+    compared with a few pivots only: first with the bucket's lowest node, then, as long as that finds
+    links, with newly drawn nodes of other components. Links are confirmed on the full sets. What is
+    compared in a turn is proportional to the buckets' rows, whatever their size.
 
     Null and blank texts have no shingles and stay alone. Repeated rows give one row. Rows without a
     doc_id are linked with nothing: component_id is null and kept is true. Other columns are ignored.
     """
     checkpoint_root(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    signed = docs.mapInArrow(
-        _signatures, "doc_id long, n_shingles long, set_a long, set_b long, halves array<long>").checkpoint()
-    identity = ["n_shingles", "set_a", "set_b"]
-    nodes = (signed.where("doc_id is not null and n_shingles > 0").groupBy(*identity)
+    signed = docs.mapInArrow(_signatures, "doc_id long, n_shingles long, set_a long, set_b long, halves array<long>, "
+                                          "low_bits long, high_bits long").checkpoint()
+    identity, sketch = ["n_shingles", "set_a", "set_b"], ["low_bits", "high_bits"]
+    nodes = (signed.where("doc_id is not null and n_shingles > 0").groupBy(*identity, *sketch)
              .agg(F.min("doc_id").alias("node"), F.first("halves").alias("halves")).checkpoint())
-    members = _table_keys(nodes).checkpoint()
+    members = _table_keys(nodes).join(nodes.select("node", *sketch), "node").checkpoint()
 
-    wanted = members.select("node").distinct()
+    # Only nodes that resemble a pivot go on, so that few full sets are needed.
+    likely = _likely(members, None, 0).checkpoint()
+    others = _likely(members, members.select("node", F.col("node").alias("root")).distinct(), 0)
+    wanted = likely.union(others).select(F.explode(F.array("a", "b")).alias("node")).distinct().checkpoint()
+    members = members.join(wanted, "node")
     sets = docs.withColumnRenamed("doc_id", "node").join(wanted, "node").mapInArrow(
         _sets, "node long, shingles array<long>").checkpoint()
-    lowest = members.groupBy("key").agg(F.min("node").alias("a"))
-    pairs = members.join(lowest, "key").where("node != a").select("a", F.col("node").alias("b"))
-    links, turn = _verified(pairs, nodes, sets).checkpoint(), 0
+    links, tried, turn = _verified(likely, sets).checkpoint(), likely, 1
     roots = connected(links)
     while True:
-        found = _verified(_across(members, roots, turn), nodes, sets).checkpoint()
+        likely = _likely(members, roots, turn, tried).checkpoint()
+        found = _verified(likely, sets).checkpoint()
         if found.isEmpty():
             break
-        links, turn = links.union(found), turn + 1
+        links, tried, turn = links.union(found), tried.union(likely), turn + 1
         roots = connected(links)
 
     grouped = nodes.join(roots, "node", "left").select(*identity, F.coalesce("root", "node").alias("component_id"))

@@ -79,7 +79,8 @@ class Splitter:
         self.in_word[[9, 10, 11, 12, 13, 32]] = False
         self.powers = self.inverses = np.ones(1, np.uint64)
 
-    def _grow(self, n: int) -> None:
+    def grow(self, n: int) -> None:
+        """Have at least n powers of the base, and of its inverse."""
         if len(self.powers) < n:
             factors = np.full((2, n), _BASE, np.uint64)
             factors[1] = pow(_BASE, -1, 1 << 64)
@@ -87,7 +88,7 @@ class Splitter:
             self.powers, self.inverses = np.multiply.accumulate(factors, axis=1)
 
     def _piece(self, data: np.ndarray, row_starts: np.ndarray) -> tuple[np.ndarray, ...]:
-        self._grow(len(data) + 1)
+        self.grow(len(data) + 1)
         word = self.in_word[data]
         first, last = word.copy(), word.copy()
         first[1:] &= ~word[:-1]
