@@ -24,16 +24,35 @@ from stockwatch.plans import backfill
 from stockwatch.plans.process_changes import process_changes as run_period
 from stockwatch.session import prepare
 from stockwatch.sources.store import TableStore, checkpoint_root, input_key, warehouse_root
-from stockwatch.sources.tables import Tables
+from stockwatch.sources.tables import CurrentTables, Tables
 
 AS_OF = S.DEFAULT_AS_OF
 NOW = S.midnight(AS_OF)
 YEAR_END = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 
 
-def _open(spark: SparkSession, data_dir: str) -> tuple[Tables, TableStore]:
+#: Set to true, jobs go on from the tables as earlier jobs left them, and store their changes there.
+CONTINUE_CONF = "spark.stockwatch.continue"
+
+
+def _open(spark: SparkSession, data_dir: str, job: str = "") -> tuple[Tables, TableStore]:
+    """The tables to read, and the store to write to.
+
+    By default a job reads the data folder and has a store of its own, so jobs never touch each other's
+    tables and a rerun gives the same rows. With CONTINUE_CONF, all jobs share one store and read from it.
+    """
     prepare(spark)
-    return Tables(spark, data_dir), TableStore(spark, f"{warehouse_root(spark)}/{input_key(data_dir)}")
+    root = f"{warehouse_root(spark)}/{input_key(data_dir)}"
+    if spark.conf.get(CONTINUE_CONF, "false").lower() == "true":
+        store = TableStore(spark, f"{root}/current")
+        return CurrentTables(spark, data_dir, store), store
+    return Tables(spark, data_dir), TableStore(spark, f"{root}/{job}")
+
+
+def _extend(store: TableStore, t: Tables, *names: str) -> None:
+    """Let the next append to a table go on from the rows that the job reads."""
+    for name in names:
+        store.register(name, t.path(name), anew=not isinstance(t, CurrentTables))
 
 
 def _core(t: Tables) -> dict[str, DataFrame]:
@@ -102,8 +121,8 @@ def health_check_alerts(t: Tables, store: TableStore, as_of=AS_OF) -> DataFrame:
 
 def daily_health_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily checks and append the new alerts to the alerts table as a new version."""
-    t, store = _open(spark, data_dir)
-    store.register("alerts", t.path("alerts"))
+    t, store = _open(spark, data_dir, "daily_health_check")
+    _extend(store, t, "alerts")
     raised = health_check_alerts(t, store)
     written = store.commit(append={"alerts": raised.select(*schemas.column_names("alerts"))},
                            replace={"health_check_runs": raised})
@@ -112,10 +131,10 @@ def daily_health_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the stock-take and append the discrepancy alerts to the alerts table."""
-    t, store = _open(spark, data_dir)
+    t, store = _open(spark, data_dir, "reconcile_counts")
     result = S.reconcile_counts(t.products, t.inventory, t.stock_counts)
+    _extend(store, t, "alerts")
     new_alerts = _reconcile_alert_rows(t, store, result)
-    store.register("alerts", t.path("alerts"))
     written = store.commit(append={"alerts": new_alerts}, replace={"reconciliations": result})
     return _read_back(store, written, "reconciliations", result)
 
@@ -136,7 +155,7 @@ def reconcile_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seasonal_reorder_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """This month's review, written as a new version of the policies."""
-    t, store = _open(spark, data_dir)
+    t, store = _open(spark, data_dir, "seasonal_reorder_update")
     result = seasonal.seasonal_reorder_update(t.reorder_points, t.products, AS_OF)
     written = store.commit(replace={"reorder_points": result})
     return _read_back(store, written, "reorder_points", result)
@@ -159,7 +178,7 @@ def active_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the resolution requests and write the alerts as a new version."""
-    t, store = _open(spark, data_dir)
+    t, store = _open(spark, data_dir, "resolve_alerts")
     result = A.resolve_alerts(t.alerts, t.alert_resolutions)
     written = store.commit(replace={"alerts": result})
     return _read_back(store, written, "alerts", result)
@@ -192,7 +211,7 @@ def next_unresolved_alert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purge_latest_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the top 20 alert ids and write the remaining alerts as a new version."""
-    t, store = _open(spark, data_dir)
+    t, store = _open(spark, data_dir, "purge_latest_alerts")
     result = A.purge_latest_alerts(t.alerts, 20)
     written = store.commit(replace={"alerts": result})
     return _read_back(store, written, "alerts", result)
@@ -207,7 +226,7 @@ def stock_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_stock_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the whole update feed and write the snapshot as a new inventory version."""
-    t, store = _open(spark, data_dir)
+    t, store = _open(spark, data_dir, "apply_stock_updates")
     result = changes.apply_stock_updates(t.inventory, t.stock_updates)
     written = store.commit(replace={"inventory": result})
     return _read_back(store, written, "inventory", result)
@@ -222,9 +241,9 @@ def inventory_at_seq(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_stock_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the update feed and quarantine the updates that would not apply."""
-    t, store = _open(spark, data_dir)
+    t, store = _open(spark, data_dir, "inventory_at_seq")
     result = changes.validate_stock_updates(t.stock_updates, t.inventory)
-    rejected = t.stock_updates.join(result.where(F.col("outcome") != "applied").select("seq", "outcome"), "seq")
+    rejected = changes.rejected_updates(t.stock_updates, result)
     written = store.commit(replace={"update_checks": result, "quarantine_stock_updates": rejected})
     return _read_back(store, written, "update_checks", result)
 
@@ -265,10 +284,10 @@ def low_stock_with_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def health_check_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily checks for every day of the feed period, written partitioned by as_of."""
-    t, store = _open(spark, data_dir)
-    result = backfill.health_check_backfill(t.inventory, t.stock_updates, t.products, t.reorder_points,
-                                            backfill.default_backfill_dates())
-    return store.replace_partitions("health_check_backfill", result, ["as_of"]).select(*result.columns)
+    t, store = _open(spark, data_dir, "fifo_violations")
+    dates = backfill.default_backfill_dates()
+    result = backfill.health_check_backfill(t.inventory, t.stock_updates, t.products, t.reorder_points, dates)
+    return store.replace_days("health_check_backfill", result, "as_of", dates).select(*result.columns)
 
 
 # --- receipts and the period job -------------------------------------------------------------
@@ -285,12 +304,12 @@ def assign_receipt_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert accepted receipts into inventory (a new version) and quarantine the rest."""
-    t, store = _open(spark, data_dir)
+    t, store = _open(spark, data_dir, "append_receipts")
     accepted, rejected = _accepted_receipts(t)
     ids = receipts.assign_receipt_ids(accepted, max_id(t.inventory, "inventory_id"))
     rows = receipts.receipt_batches(accepted, ids)
     result = rows.select("seq", *schemas.INVENTORY_WITH_AVAILABLE)
-    store.register("inventory", t.path("inventory"))
+    _extend(store, t, "inventory")
     written = store.commit(append={"inventory": rows.select(*schemas.INVENTORY_COLUMNS)},
                            replace={"received_batches": result, "quarantine_stock_receipts": rejected})
     return _read_back(store, written, "received_batches", result)
@@ -308,10 +327,9 @@ def near_expiry_on_receipt(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def process_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the period's receipts and updates; write inventory, alerts and movements together."""
-    t, store = _open(spark, data_dir)
+    t, store = _open(spark, data_dir, "process_changes")
     effect = run_period(_core(t), t.stock_updates, t.stock_receipts)
-    for name in ("alerts", "transactions"):
-        store.register(name, t.path(name))
+    _extend(store, t, "alerts", "transactions")
     written = store.commit(
         replace={"inventory": effect.inventory, "raised_alerts": effect.raised,
                  "quarantine_stock_receipts": effect.rejected_receipts,
@@ -329,21 +347,21 @@ def _ingest_all(t: Tables):
 
 
 def ingest_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    t, store = _open(spark, data_dir)
+    t, store = _open(spark, data_dir, "ingest_products")
     accepted, rejected = ingest.ingest_products(t.products)
     written = store.commit(replace={"clean_products": accepted, "quarantine_products": rejected})
     return _read_back(store, written, "clean_products", accepted)
 
 
 def ingest_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    t, store = _open(spark, data_dir)
+    t, store = _open(spark, data_dir, "ingest_inventory")
     products, _, accepted, rejected = _ingest_all(t)
     written = store.commit(replace={"clean_inventory": accepted, "quarantine_inventory": rejected})
     return _read_back(store, written, "clean_inventory", accepted)
 
 
 def ingest_reorder_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    t, store = _open(spark, data_dir)
+    t, store = _open(spark, data_dir, "ingest_reorder_points")
     products, _ = ingest.ingest_products(t.products)
     accepted, rejected = ingest.ingest_reorder_points(t.reorder_points, products)
     written = store.commit(replace={"clean_reorder_points": accepted, "quarantine_reorder_points": rejected})
@@ -351,18 +369,18 @@ def ingest_reorder_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    t, store = _open(spark, data_dir)
+    t, store = _open(spark, data_dir, "ingest_transactions")
     products, _, inventory, _ = _ingest_all(t)
     accepted, rejected = ingest.ingest_transactions(t.transactions, products, inventory)
-    # one task per date, so each date folder gets few files instead of one per shuffle partition
-    dated = accepted.withColumn("created_date", F.to_date("created_at")).repartition("created_date")
+    # Rows of a date come together, so its folder gets few files; a very large date is split over tasks.
+    dated = accepted.withColumn("created_date", F.to_date("created_at")).hint("rebalance", "created_date")
     written = store.commit(replace={"clean_transactions": dated, "quarantine_transactions": rejected},
                            partition_by={"clean_transactions": ["created_date"]})
     return store.spark.read.parquet(written["clean_transactions"]).select(*accepted.columns)
 
 
 def ingest_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    t, store = _open(spark, data_dir)
+    t, store = _open(spark, data_dir, "ingest_alerts")
     products, _ = ingest.ingest_products(t.products)
     accepted, rejected = ingest.ingest_alerts(t.alerts, products)
     written = store.commit(replace={"clean_alerts": accepted, "quarantine_alerts": rejected})
@@ -397,7 +415,8 @@ def _every_referenced_product(t: Tables) -> DataFrame:
 
 def delete_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decommission every referenced product that the movement log allows; write new versions."""
-    t, store = _open(spark, data_dir)
+    t, store = _open(spark, data_dir, "delete_products")
+    checkpoint_root(spark)
     outcome, remaining = maintenance.delete_products(_core(t), _every_referenced_product(t))
     written = store.commit(replace={**remaining, "deletions": outcome})
     return _read_back(store, written, "deletions", outcome)

@@ -21,8 +21,6 @@ the latest set (or the starting value). Other fields take their latest non-NULL
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,7 +41,8 @@ FEED_COLUMNS = [
     "old_last_physical_count", "new_last_physical_count",
 ]
 
-DEFAULT_ROWS_PER_CHUNK = 1_000_000
+# A batch has at most one row per seq, so this is also the most rows of a batch that one task sorts.
+SEQS_PER_CHUNK = 1 << 22
 
 
 def batch_key(c: Column | str) -> Column:
@@ -85,22 +84,7 @@ def target_batches(updates: DataFrame, inventory: DataFrame) -> DataFrame:
     return pairs
 
 
-def _chunk_plan(pairs: DataFrame, rows_per_chunk: int) -> tuple[int, int, bool]:
-    """(first seq, seq span of a chunk, whether any batch exceeds `rows_per_chunk` rows).
-
-    The span makes a chunk of any batch hold about `rows_per_chunk` rows. One small aggregate
-    job: per-batch counts are combined map-side before the shuffle.
-    """
-    per_batch = pairs.groupBy("inventory_id").agg(F.count(F.lit(1)).alias("_n"), F.min("seq").alias("_lo"),
-                                                  F.max("seq").alias("_hi"))
-    n, lo, hi, biggest = per_batch.agg(F.sum("_n"), F.min("_lo"), F.max("_hi"), F.max("_n")).first()
-    if not n:
-        return 0, 1, False
-    chunks = max(1, math.ceil(n / rows_per_chunk))
-    return int(lo), max(1, math.ceil((int(hi) - int(lo) + 1) / chunks)), int(biggest) > rows_per_chunk
-
-
-def change_feed(inventory: DataFrame, updates: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+def change_feed(inventory: DataFrame, updates: DataFrame, seqs_per_chunk: int = SEQS_PER_CHUNK,
                 with_links: bool = False) -> DataFrame:
     """Before and after image of every (update, batch) pair, replayed in seq order.
 
@@ -108,7 +92,7 @@ def change_feed(inventory: DataFrame, updates: DataFrame, rows_per_chunk: int =
     row; an update that changes nothing still gives a row. With `with_links`, each row also
     carries `prev_seq` and `next_seq`: the batch's previous and next change (NULL at the ends).
     """
-    return replay_pairs(targeted_updates(inventory, updates), rows_per_chunk, with_links)
+    return replay_pairs(targeted_updates(inventory, updates), seqs_per_chunk, with_links)
 
 
 def targeted_updates(inventory: DataFrame, updates: DataFrame) -> DataFrame:
@@ -120,26 +104,15 @@ def _snapshot_value(field: str) -> Column:
     return norm(field) if field == "status" else F.col(field)
 
 
-def replay_pairs(pairs: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+def replay_pairs(pairs: DataFrame, seqs_per_chunk: int = SEQS_PER_CHUNK,
                  with_links: bool = False) -> DataFrame:
     """Replay (update, batch) pairs per batch in seq order (pairs as `target_batches` makes them).
 
-    Only batches with more than `rows_per_chunk` updates are cut into seq-range chunks; there
-    are at most (pairs / rows_per_chunk) of them, so their key list is broadcast. All other
-    batches are one chunk that starts from the snapshot values carried on each row.
-    `inventory_id` may be any key that names one independent replay, which lets callers replay
-    several variants of one batch at once.
+    Every batch is cut into the same seq ranges, whatever its size: most batches have rows in few of
+    them, and a very busy one is spread over many tasks. `inventory_id` may be any key that names one
+    independent replay, which lets callers replay several variants of one batch at once.
     """
-    lo, span, any_hot = _chunk_plan(pairs, rows_per_chunk)
-    if any_hot:
-        hot = (pairs.groupBy("inventory_id").agg(F.count(F.lit(1)).alias("_n"))
-               .where(F.col("_n") > rows_per_chunk).select("inventory_id", F.lit(True).alias("_hot")))
-        rows = (pairs.join(F.broadcast(hot), "inventory_id", "left")
-                .withColumn("_hot", F.coalesce("_hot", F.lit(False)))
-                .withColumn("_chunk", F.when(F.col("_hot"), F.floor((F.col("seq") - F.lit(lo)) / F.lit(span)))
-                            .otherwise(F.lit(0)).cast("long")))
-    else:
-        rows = pairs.withColumn("_hot", F.lit(False)).withColumn("_chunk", F.lit(0).cast("long"))
+    rows = pairs.withColumn("_chunk", F.floor(F.col("seq") / F.lit(seqs_per_chunk)).cast("long"))
 
     # 1. relative state within each (batch, chunk)
     w = Window.partitionBy("inventory_id", "_chunk").orderBy("seq")
@@ -164,19 +137,16 @@ def replay_pairs(pairs: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
         rel[f"_{field}_excl"] = F.last(setv, ignorenulls=True).over(excl)
     rows = rows.withColumns(rel).drop("_anchor_row")
 
-    if not any_hot:
-        return _images(rows, None, with_links)
-
-    # 2. hot batches only: one summary per (batch, chunk), its last row (same keys as the window)
+    # 2. one summary per (batch, chunk), its last row (same keys as the window)
     summary_fields = ["_cum", "_anc_incl"] + [f"_{f}_incl" for f, _ in LAST_VALUE_FIELDS]
-    summaries = (rows.where(F.col("_hot")).groupBy("inventory_id", "_chunk")
+    summaries = (rows.groupBy("inventory_id", "_chunk")
                  .agg(F.max_by(F.struct(*summary_fields), "seq").alias("_s"),
                       F.first(F.struct(F.col("quantity").alias("q0"),
                                        *[_snapshot_value(f).alias(f"{f}0") for f, _ in LAST_VALUE_FIELDS])).alias("_snap"),
                       F.min("seq").alias("_first"), F.max("seq").alias("_last"))
                  .select("inventory_id", "_chunk", "_s.*", "_snap", "_first", "_last"))
 
-    # 3. fold the snapshot through earlier chunks: starting state of every hot chunk
+    # 3. fold the snapshot through earlier chunks: starting state of every chunk
     wc = Window.partitionBy("inventory_id").orderBy("_chunk")
     before = wc.rowsBetween(Window.unboundedPreceding, -1)
     inclc = wc.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -197,38 +167,24 @@ def replay_pairs(pairs: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
     for field, _ in LAST_VALUE_FIELDS:
         prev = F.last(f"_{field}_incl", ignorenulls=True).over(before)
         carry[f"_start_{field}"] = F.when(prev.isNotNull(), prev["v"]).otherwise(F.col(f"_snap.{field}0"))
-    starts = summaries.select("inventory_id", "_chunk", F.lit(True).alias("_carried"),
-                              *[v.alias(k) for k, v in carry.items()])
+    starts = summaries.select("inventory_id", "_chunk", *[v.alias(k) for k, v in carry.items()])
 
     return _images(rows, starts, with_links)
 
 
-def _images(rows: DataFrame, starts: DataFrame | None, with_links: bool) -> DataFrame:
-    """Absolute before and after images; a batch that is one chunk starts from its snapshot values."""
-    if starts is None:
-        joined = rows
-        carried = F.lit(False)
-        rows_links = [F.col("_prev_in_chunk").alias("prev_seq"), F.col("_next_in_chunk").alias("next_seq")]
-    else:
-        joined = rows.join(starts, ["inventory_id", "_chunk"], "left")
-        carried = F.coalesce(F.col("_carried"), F.lit(False))
-        rows_links = [F.coalesce("_prev_in_chunk", "_prev_chunk_last").alias("prev_seq"),
-                      F.coalesce("_next_in_chunk", "_next_chunk_first").alias("next_seq")]
-
-    def start_of(field: str) -> Column:
-        if starts is None:
-            return F.col("quantity").cast("long") if field == "quantity" else _snapshot_value(field)
-        if field == "quantity":
-            return F.when(carried, F.col("_start_quantity")).otherwise(F.col("quantity").cast("long"))
-        return F.when(carried, F.col(f"_start_{field}")).otherwise(_snapshot_value(field))
+def _images(rows: DataFrame, starts: DataFrame, with_links: bool) -> DataFrame:
+    """Absolute before and after images, from relative ones and the chunks' starting states."""
+    joined = rows.join(starts, ["inventory_id", "_chunk"])
+    rows_links = [F.coalesce("_prev_in_chunk", "_prev_chunk_last").alias("prev_seq"),
+                  F.coalesce("_next_in_chunk", "_next_chunk_first").alias("next_seq")]
 
     def qty(anchor_col: str, cum_col: str) -> Column:
         return F.when(F.col(anchor_col).isNotNull(), F.col(f"{anchor_col}.v") + F.col(cum_col)).otherwise(
-            start_of("quantity") + F.col(cum_col)).cast("int")
+            F.col("_start_quantity") + F.col(cum_col)).cast("int")
 
     def last_value(field: str, side: str) -> Column:
         c = f"_{field}_{side}"
-        return F.when(F.col(c).isNotNull(), F.col(f"{c}.v")).otherwise(start_of(field))
+        return F.when(F.col(c).isNotNull(), F.col(f"{c}.v")).otherwise(F.col(f"_start_{field}"))
 
     links = rows_links if with_links else []
     out = joined.select(
@@ -297,3 +253,8 @@ def validate_stock_updates(updates: DataFrame, inventory: DataFrame) -> DataFram
                     F.when(bad_status(), F.lit("bad_status"))
                     .when(F.coalesce("matched_batches", F.lit(0)) == 0, F.lit("no_match"))
                     .otherwise(F.lit("applied")).alias("outcome")))
+
+
+def rejected_updates(updates: DataFrame, checked: DataFrame) -> DataFrame:
+    """The updates that wouldn't apply, whole, with the outcome that says why; one row per seq."""
+    return distinct_updates(updates).join(checked.where(F.col("outcome") != "applied").select("seq", "outcome"), "seq")

@@ -1,4 +1,4 @@
-"""Product removal with its cascade, and batch listing by product."""
+"""Product removal with its cascade."""
 
 from __future__ import annotations
 
@@ -13,14 +13,6 @@ def id_list(spark: SparkSession, ids) -> DataFrame:
     return spark.createDataFrame(rows, T.StructType([T.StructField("product_id", T.LongType())]))
 
 
-def product_batches(inventory: DataFrame, product_ids) -> DataFrame:
-    """Every batch of the given products, columns unchanged; the id list is pushed to the scan."""
-    ids = [int(i) for i in product_ids]
-    if not ids:
-        return inventory.where(F.lit(False))
-    return inventory.where(F.col("product_id").isin(ids))
-
-
 def delete_products(tables: dict[str, DataFrame], ids: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Remove listed products with their batches, policies and alerts unless the movement log references them.
 
@@ -40,7 +32,8 @@ def delete_products(tables: dict[str, DataFrame], ids: DataFrame) -> tuple[DataF
                .join(blocked, "product_id", "left")
                .select("product_id",
                        F.when(F.col("_known").isNull(), F.lit("unknown"))
-                       .when(F.col("_blocked"), F.lit("blocked")).otherwise(F.lit("deleted")).alias("outcome")))
+                       .when(F.col("_blocked"), F.lit("blocked")).otherwise(F.lit("deleted")).alias("outcome"))
+               .checkpoint())  # read once per table below
     deleted = outcome.where(F.col("outcome") == "deleted").select("product_id")
     remaining = {name: tables[name].join(deleted, "product_id", "left_anti")
                  for name in ("products", "inventory", "reorder_points", "alerts")}

@@ -11,6 +11,7 @@ REQUIRED_CONF = {
 
 # Sensible defaults for a job session; a cluster's own settings take precedence.
 DEFAULT_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,9 +31,13 @@ WAREHOUSE_CONF = "spark.stockwatch.warehouse"
 
 
 def warehouse_root(spark: SparkSession) -> str:
+    """The folder for stored tables; on a cluster it must be one that all machines share."""
     root = spark.conf.get(WAREHOUSE_CONF, None)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/stockwatch"
+        local = root.startswith(("file:", "/")) and not spark.sparkContext.master.startswith("local")
+        if local and spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS", "file:///").startswith("file:"):
+            raise ValueError(f"{root} is a local folder; name a shared one in {WAREHOUSE_CONF}")
     return root.rstrip("/")
 
 
@@ -72,9 +77,13 @@ class _Fs:
         return [s.getPath().getName() for s in self._fs.listStatus(self._p(p))]
 
     def write_text(self, p: str, body: str) -> None:
-        out = self._fs.create(self._p(p), True)
+        """Write a file that appears whole, and never over another one."""
+        part = f"{p}.{uuid.uuid4().hex}.part"
+        out = self._fs.create(self._p(part), False)
         out.write(bytearray(body.encode()))
         out.close()
+        if self.exists(p) or not self._fs.rename(self._p(part), self._p(p)):
+            raise RuntimeError(f"{p} was written by someone else meanwhile; run the job again")
 
     def read_text(self, p: str) -> str:
         stream = self._fs.open(self._p(p))
@@ -136,10 +145,10 @@ class TableStore:
                             json.dumps({"tables": tables}, sort_keys=True))
         return written
 
-    def register(self, name: str, path: str) -> None:
-        """Start a table from an existing folder or file without copying it (once per table)."""
+    def register(self, name: str, path: str, anew: bool = False) -> None:
+        """Start a table from an existing folder or file without copying it: if there is none yet, or `anew`."""
         tables = self._manifest()
-        if name in tables:
+        if name in tables and not anew or tables.get(name) == [path]:
             return
         commits = self._commits()
         number = (commits[-1] + 1) if commits else 1
@@ -162,12 +171,27 @@ class TableStore:
         return reader.parquet(*paths)
 
     # -- other layouts -------------------------------------------------------------------
-    def replace_partitions(self, name: str, df: DataFrame, partition_by: list[str]) -> DataFrame:
-        """A partitioned table where a rerun replaces only the partitions it produces."""
-        path = f"{self.root}/{name}/partitioned"
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*partition_by).parquet(path))
-        return self.spark.read.parquet(path)
+    def replace_days(self, name: str, df: DataFrame, column: str, days: list) -> DataFrame:
+        """Write rows by day, and make them the stored rows of all given days, also those without any.
+
+        Each day has an entry of its own in the commit, so other days stay as they are.
+        """
+        written = self.commit(replace={name: df.hint("rebalance", column)}, partition_by={name: [column]})[name]
+        commits, tables = self._commits(), dict(self._manifest())
+        present = set(self._fs.list_names(written))
+        for day in days:
+            tables[f"{name}/{day}"] = [f"{written}/{column}={day}"] if f"{column}={day}" in present else []
+        self._fs.write_text(f"{self.root}/_commits/{commits[-1] + 1:09d}.json", json.dumps({"tables": tables}, sort_keys=True))
+        return self.spark.read.schema(df.schema).parquet(written)
+
+    def read_days(self, name: str, schema, column: str) -> DataFrame:
+        """The stored rows of all days, each from the run that wrote it last."""
+        folders = [p for k, v in self._manifest().items() if k.startswith(f"{name}/") for p in v]
+        days = [self.spark.read.schema(schema).option("basePath", f.rpartition("/")[0]).parquet(f) for f in map(self._abs, folders)]
+        found = self.spark.createDataFrame([], schema)
+        for day in days:
+            found = found.unionByName(day.select(*schema.fieldNames()))
+        return found
 
     def folder(self, name: str) -> str:
         return f"{self.root}/{name}"

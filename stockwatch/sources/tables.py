@@ -66,3 +66,18 @@ class Tables:
 
     def path(self, name: str) -> str:
         return table_path(self.data_dir, name)
+
+
+class CurrentTables(Tables):
+    """The tables as they are stored now; those never written are read from the data folder."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, store):
+        super().__init__(spark, data_dir)
+        self._store = store
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name in schemas.DDL and name not in self._cache:
+            stored = self._store.read(name, schemas.struct_type(name))
+            if stored is not None:
+                self._cache[name] = stored
+        return super().__getattr__(name)

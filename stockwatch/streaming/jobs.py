@@ -40,7 +40,7 @@ class StreamRun:
         self.spark = spark
         self.tables = Tables(spark, data_dir)
         key = input_key(data_dir)
-        self.store = TableStore(spark, f"{warehouse_root(spark)}/{key}")
+        self.store = TableStore(spark, f"{warehouse_root(spark)}/{key}/stream_{name}")
         self.out = self.store.folder(f"streams/{name}-{STATE_VERSION}")
         shared = spark.conf.get("spark.sql.streaming.checkpointLocation", None)
         self.checkpoint = (f"{shared.rstrip('/')}/stockwatch/{key}/{name}-{STATE_VERSION}" if shared

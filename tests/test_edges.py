@@ -174,7 +174,7 @@ def test_feed_is_the_same_for_any_chunking(spark):
     whole = collect(changes.change_feed(inv, ups), "seq", "inventory_id", "old_quantity", "new_quantity",
                     "new_reserved_quantity")
     for chunk in (1, 3, 7):
-        assert collect(changes.change_feed(inv, ups, rows_per_chunk=chunk), "seq", "inventory_id", "old_quantity",
+        assert collect(changes.change_feed(inv, ups, seqs_per_chunk=chunk), "seq", "inventory_id", "old_quantity",
                        "new_quantity", "new_reserved_quantity") == whole
 
 
