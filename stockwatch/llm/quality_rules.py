@@ -28,11 +28,11 @@ _SPACE, _SYMBOLS, _CAPITALS = " \t\n\u000b\f\r", "#*$%&|<>", "ABCDEFGHIJKLMNOPQR
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 #: Shares between 0 and 1; more is worse.
 RULES = {
-    "symbols": F.col("n_symbols") / F.col("word_chars"),
-    "repeated_words": F.col("n_repeat_words") / F.col("n_words"),
-    "repeated_lines": F.col("n_dup_lines") / F.col("n_lines"),
-    "capitals": F.col("n_capitals") / F.col("word_chars"),
-    "exclamations": F.col("n_exclamations") / F.col("word_chars"),
+    "symbols": "n_symbols / word_chars",
+    "repeated_words": "n_repeat_words / n_words",
+    "repeated_lines": "n_dup_lines / n_lines",
+    "capitals": "n_capitals / word_chars",
+    "exclamations": "n_exclamations / word_chars",
 }
 
 
@@ -96,7 +96,7 @@ def choose_cutoffs(labelled: DataFrame) -> dict[str | None, dict[str, float | No
     The key None holds the cutoffs of strata with too few labels, chosen on all of these together.
     """
     sizes = labelled.groupBy("stratum").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_LABELLED)
-    above = [F.count_if(RULES[rule] > cutoff) for rule in RULES for cutoff in CUTOFFS]
+    above = [F.count_if(F.expr(RULES[rule]) > cutoff) for rule in RULES for cutoff in CUTOFFS]
     rows = (labelled.join(sizes.withColumnRenamed("stratum", "own"), F.col("stratum") == F.col("own"), "left")
             .groupBy("own").agg(F.count("*"), *above).collect())
     share, error = MAX_FALSE_REJECTION / len(RULES), ERROR_PROBABILITY / max(1, len(rows) * len(RULES))
@@ -124,5 +124,5 @@ def apply_rules(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> Da
         known = [F.lit(x) for own, chosen in cutoffs.items() if own is not None for x in (own, chosen[rule] or math.inf)]
         rest = F.lit(cutoffs.get(None, {}).get(rule) or math.inf)
         cutoff = F.coalesce(F.create_map(*known)[F.col("stratum")], rest) if known else rest
-        rejected |= value > cutoff
+        rejected |= F.expr(value) > cutoff
     return seen.select("doc_id", *COUNTS, "base_failed", F.when(F.col("base_failed"), False).otherwise(~rejected).alias("kept"))
