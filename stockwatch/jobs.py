@@ -241,13 +241,22 @@ def inventory_at_seq(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_stock_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the update feed and quarantine the updates that would not apply."""
-    t, store = _open(spark, data_dir, "inventory_at_seq")
+    t, store = _open(spark, data_dir, "validate_stock_updates")
     result = changes.validate_stock_updates(t.stock_updates, t.inventory)
     rejected = changes.rejected_updates(t.stock_updates, result)
     written = store.commit(replace={"update_checks": result, "quarantine_stock_updates": rejected})
     return _read_back(store, written, "update_checks", result)
 
 
+def late_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Updates delivered after a later one of the same batch; rows arrive in the order of the feed's files."""
+    t, _ = _open(spark, data_dir)
+    arrival = F.struct("_metadata.file_modification_time", "_metadata.file_path", "_metadata.row_index")
+    columns = schemas.column_names("stock_updates")
+    arrived = spark.read.schema(schemas.struct_type("stock_updates")).parquet(t.path("stock_updates"))
+    return changes.late_updates(t.inventory, arrived.select(*columns, arrival.alias("arrival")))
+
+
 def low_stock_on_update(spark: SparkSession, data_dir: str) -> DataFrame:
     t, _ = _open(spark, data_dir)
     return C.low_stock_on_update(_feed(t), t.products, t.reorder_points)
@@ -284,7 +293,7 @@ def low_stock_with_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def health_check_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily checks for every day of the feed period, written partitioned by as_of."""
-    t, store = _open(spark, data_dir, "fifo_violations")
+    t, store = _open(spark, data_dir, "health_check_backfill")
     dates = backfill.default_backfill_dates()
     result = backfill.health_check_backfill(t.inventory, t.stock_updates, t.products, t.reorder_points, dates)
     return store.replace_days("health_check_backfill", result, "as_of", dates).select(*result.columns)

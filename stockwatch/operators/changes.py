@@ -258,3 +258,20 @@ def validate_stock_updates(updates: DataFrame, inventory: DataFrame) -> DataFram
 def rejected_updates(updates: DataFrame, checked: DataFrame) -> DataFrame:
     """The updates that wouldn't apply, whole, with the outcome that says why; one row per seq."""
     return distinct_updates(updates).join(checked.where(F.col("outcome") != "applied").select("seq", "outcome"), "seq")
+
+
+def late_updates(inventory: DataFrame, updates: DataFrame, seqs_per_chunk: int = SEQS_PER_CHUNK) -> DataFrame:
+    """Updates that arrived after a higher seq of the same batch: seq, inventory_id, changed_at.
+
+    `updates` has an `arrival` column of any type that sorts; of repeated deliveries the first counts. A
+    batch's rows are compared within `seq` ranges first, then with the first arrival in all higher ranges.
+    """
+    first = updates.groupBy("seq").agg(F.min("arrival").alias("arrival"))
+    rows = (targeted_updates(inventory, updates.drop("arrival")).select("seq", "inventory_id", "changed_at").join(first, "seq")
+            .withColumn("_chunk", F.floor(F.col("seq") / F.lit(seqs_per_chunk))))
+    above = lambda w, order: w.orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, -1)
+    chunks = (rows.groupBy("inventory_id", "_chunk").agg(F.min("arrival").alias("_first"))
+              .select("inventory_id", "_chunk", F.min("_first").over(above(Window.partitionBy("inventory_id"), "_chunk")).alias("_later")))
+    higher = F.min("arrival").over(above(Window.partitionBy("inventory_id", "_chunk"), "seq"))
+    return (rows.withColumn("_higher", higher).join(chunks, ["inventory_id", "_chunk"])
+            .where(F.least("_higher", "_later") < F.col("arrival")).select("seq", "inventory_id", "changed_at"))

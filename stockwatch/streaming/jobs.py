@@ -94,17 +94,6 @@ def stream_change_feed(spark: SparkSession, data_dir: str, max_files: int | None
     return Q.latest(run.read(path, revs.schema), ["seq", "inventory_id"]).drop("rev", "late")
 
 
-def late_updates(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
-    """Updates that arrived after a higher seq of the same batch had been applied.
-
-    Brings the streaming change feed up to date first, then reads the rows it flagged late.
-    """
-    stream_change_feed(spark, data_dir, max_files)
-    run = StreamRun(spark, data_dir, "change_feed", max_files)
-    rows = spark.read.parquet(f"{run.out}/rows")
-    return rows.where(F.col("late")).select("seq", "inventory_id", "changed_at").distinct()
-
-
 def stream_update_alerts(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Low-stock, out-of-stock and count-discrepancy alerts as updates stream in."""
     run = StreamRun(spark, data_dir, "update_alerts", max_files)

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from rows import D, batch, collect, policy, product, table, ts, update
+from pyspark.sql import functions as F
+from stockwatch import schemas
 from stockwatch.operators import alerts as A
 from stockwatch.operators import change_rules as C
 from stockwatch.operators import changes, maintenance, receipts, seasonal
@@ -239,3 +242,23 @@ def test_resolution_latest_request_wins(spark):
         {"seq": 4, "alert_id": 77, "resolved_by": "x", "resolved_at": ts(2025, 1, 3)}])
     got = collect(A.resolve_alerts(base, reqs), "alert_id", "is_resolved", "resolved_by")
     assert got == [(1, True, "late"), (2, True, None), (3, False, None)]
+
+
+def test_late_updates_are_those_behind_a_higher_seq(spark):
+    rng = random.Random(3)
+    arrived = [(rng.randrange(60), rng.choice([1, 1, 1, 2, 7])) for _ in range(80)]
+    arrived = [(seq, {s: b for s, b in arrived}[seq]) for seq, _ in arrived]  # a repeated seq is the same update
+    expected, seen = set(), set()
+    for seq, batch in arrived:
+        if seq not in {s for s, _ in seen} and batch != 7 and any(s > seq and b == batch for s, b in seen):
+            expected.add((seq, batch))
+        seen.add((seq, batch))
+    inventory = spark.createDataFrame([(i, i) for i in (1, 2)], "inventory_id long, product_id long")
+    inventory = inventory.select(*(F.col(f.name) if f.name in inventory.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                                   for f in schemas.struct_type("inventory")))
+    updates = spark.createDataFrame([(s, b, i) for i, (s, b) in enumerate(arrived)], "seq long, inventory_id long, arrival int")
+    updates = updates.select("arrival", *(F.col(f.name) if f.name in updates.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                                          for f in schemas.struct_type("stock_updates")))
+    for chunk in (1 << 22, 7):
+        found = {(r.seq, r.inventory_id) for r in changes.late_updates(inventory, updates, chunk).collect()}
+        assert found == expected and expected

@@ -114,5 +114,38 @@ def test_stream_process_changes_equals_batch(spark, data_dir, scratch_dir):
 
 def test_late_rows_are_reported(spark, data_dir, scratch_dir):
     _split_copy(spark, data_dir, scratch_dir, parts=4)
-    stream_jobs.stream_change_feed(spark, scratch_dir, max_files=1)
-    assert stream_jobs.late_updates(spark, scratch_dir).count() > 0
+    assert jobs.late_updates(spark, scratch_dir).count() > 0
+
+
+class _State:
+    """A stand-in for the state that Spark keeps for a key."""
+
+    def __init__(self):
+        self.value = None
+
+    @property
+    def exists(self):
+        return self.value is not None
+
+    @property
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = value
+
+
+def test_older_stock_from_an_earlier_micro_batch_still_counts():
+    import pandas as pd
+    from stockwatch.streaming.state import fifo_state
+
+    columns = ["kind", "inventory_id", "product_id", "mfg_day", "expiry_day", "quantity", "reserved_quantity", "status", "lpc_day",
+               "seq", "changed_us", "set_quantity", "quantity_delta", "set_reserved_quantity", "set_status", "set_lpc_day"]
+    older = [0, 1, 9, 100, 900, 50, 0, "AVAILABLE", None] + [None] * 7
+    newer = [0, 2, 9, 200, 900, 50, 0, "AVAILABLE", None] + [None] * 7
+    pick = [1, 2, 9, 200, 900, 50, 0, "AVAILABLE", None, 5, 1, None, -5, None, None, None]
+    frame = lambda *rows: pd.DataFrame(list(rows), columns=columns, dtype=object)
+    state = _State()
+    assert list(fifo_state((0,), iter([frame(older, newer)]), state)) == [] and state.exists
+    (found,) = fifo_state((0,), iter([frame(pick)]), state)
+    assert found["fires"].tolist() == [True]
