@@ -29,7 +29,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 PREFIX_BYTES = (4, 6)
 #: Terms are counted by hash, so the lexicon has a fixed size.
 BUCKETS = 1 << 21
-#: The prior weighs as much as this number of documents.
+#: The prior weighs as much as this number of documents, or as a fifth of the labelled ones if that's less.
 PRIOR_DOCUMENTS = 500.0
 #: A term counts if its log-odds are so many standard deviations above 0.
 SIGNIFICANCE = 2.6
@@ -150,10 +150,11 @@ def _lexicon(docs: DataFrame, labels: DataFrame, usable: Column) -> tuple[np.nda
     counted = with_labels(docs, labels, "toxic", usable & ~for_calibration(), "left").select("text", "label")
     totals = counted.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0), F.count("*")).first()
     toxic, clean, every = (max(1, n) for n in totals)
+    weight = min(PRIOR_DOCUMENTS, (toxic + clean) / 5)
     terms = (counted.mapInArrow(_document_counts, "term long, toxic int, clean int, total int").groupBy("term")
              .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.sum("total").alias("total"))
-             .where("toxic > 0").withColumn("prior", PRIOR_DOCUMENTS * F.col("total") / every))
-    odds = lambda count, n: F.log((F.col(count) + F.col("prior")) / F.greatest(n + PRIOR_DOCUMENTS - F.col(count) - F.col("prior"), F.lit(0.5)))
+             .where("toxic > 0").withColumn("prior", weight * F.col("total") / every))
+    odds = lambda count, n: F.log((F.col(count) + F.col("prior")) / F.greatest(n + weight - F.col(count) - F.col("prior"), F.lit(0.5)))
     deviation = F.sqrt(1 / (F.col("toxic") + F.col("prior")) + 1 / (F.col("clean") + F.col("prior")))
     sure = (terms.select("term", (odds("toxic", toxic) - odds("clean", clean)).alias("odds"), deviation.alias("deviation"))
             .where(F.col("odds") > SIGNIFICANCE * F.col("deviation"))
