@@ -30,7 +30,12 @@ _MINIMA = 4 * HALVES
 # By their sketches, two documents with a similarity of 0.75 agree in 31 of 40 minima, and in fewer than 22
 # only once in 3,000 pairs.
 _LEAST_AGREEING = 22
-_PIVOTS = 4
+#: Buckets up to this size are compared in full; nodes of larger ones meet about so many others at a time.
+SMALL_BUCKET, PIVOTS = 8, 1
+#: The search ends when so many turns in a row find no link.
+IDLE_TURNS = 1
+# From so many agreeing minima on, a match is as good as sure to be confirmed.
+_SURE = 33
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,26 +108,32 @@ def _agreeing(other: str) -> Column:
     return count
 
 
-def _likely(members: DataFrame, roots: DataFrame | None, turn: int, tried: DataFrame | None = None) -> DataFrame:
-    """Pairs (a, b) of nodes in different components that resemble each other and weren't `tried` yet.
+def _met(members: DataFrame, roots: DataFrame | None, turn: int) -> DataFrame:
+    """Pairs (a, b) of nodes that share a bucket, are in different components and resemble each other.
 
     Each bucket's nodes meet a few nodes of the same bucket: the lowest one in the first turn, when every
-    node is a component, then others drawn anew each turn. A node keeps its best match in each component.
+    node is a component, then others drawn anew each turn. So small buckets are compared in full, and in
+    large ones the work is proportional to their rows. Each pair comes with `node`, the one that
+    met a pivot, the pivot's component `other`, and `agreeing`.
     """
-    node = ["node", "low_bits", "high_bits"]
+    sketch = ["node", "low_bits", "high_bits"]
     placed = members.withColumn("root", F.col("node")) if roots is None else members.join(roots, "node", "left").select(
-        "key", *node, F.coalesce("root", "node").alias("root"))
-    ranks = [F.col("node")] if roots is None else [F.xxhash64("node", "key", F.lit(turn * _PIVOTS + i)) for i in range(_PIVOTS)]
-    pivots = (placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"),
-                                        F.array(*(F.min_by(F.struct(*node, "root"), rank) for rank in ranks)).alias("pivots"))
-              .where("low != high").select("key", F.explode(F.array_distinct("pivots")).alias("pivot")))
-    met = placed.join(pivots, "key").where((F.col("root") != F.col("pivot.root")) & (_agreeing("pivot") >= _LEAST_AGREEING))
-    pairs = met.select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b"), "node",
-                       F.col("pivot.root").alias("other"), _agreeing("pivot").alias("agreeing")).distinct()
-    if tried is not None:
-        pairs = pairs.join(tried, ["a", "b"], "left_anti")
-    best = pairs.groupBy("node", *([] if roots is None else ["other"])).agg(F.max(F.struct("agreeing", "a", "b")).alias("best"))
-    return best.select("best.a", "best.b").distinct()
+        "key", *sketch, F.coalesce("root", "node").alias("root"))
+    sizes = (placed.groupBy("key").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
+             .where("low != high"))
+    drawn = (F.col("node") == F.col("low") if roots is None else
+             (F.col("n") <= SMALL_BUCKET) | (F.pmod(F.xxhash64("node", "key", F.lit(turn)), F.floor(F.col("n") / PIVOTS)) == 0))
+    pivots = placed.join(sizes, "key").where(drawn).select("key", F.struct(*sketch, "root").alias("pivot"))
+    return (placed.join(pivots, "key").where((F.col("root") != F.col("pivot.root")) & (_agreeing("pivot") >= _LEAST_AGREEING))
+            .select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b"), "node",
+                    F.col("pivot.root").alias("other"), _agreeing("pivot").alias("agreeing")).distinct())
+
+
+def _best(met: DataFrame, *by: str) -> DataFrame:
+    """The pair that agrees best for each node, or for each node and component; of sure ones, that with the
+    lowest node, so that most of a group links to the same one."""
+    order = F.struct(F.least("agreeing", F.lit(_SURE)).alias("agreeing"), (-F.col("a")).alias("low"), "a", "b")
+    return met.groupBy(*by).agg(F.max(order).alias("best")).select("best.a", "best.b").distinct()
 
 
 def _verified(likely: DataFrame, sets: DataFrame) -> DataFrame:
@@ -159,21 +170,23 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = _table_keys(nodes).join(nodes.select("node", *sketch), "node").checkpoint()
 
     # Only nodes that resemble a pivot go on, so that few full sets are needed.
-    likely = _likely(members, None, 0).checkpoint()
-    others = _likely(members, members.select("node", F.col("node").alias("root")).distinct(), 0)
-    wanted = likely.union(others).select(F.explode(F.array("a", "b")).alias("node")).distinct().checkpoint()
-    members = members.join(wanted, "node")
+    met = _met(members, None, 0).checkpoint()
+    wanted = met.select(F.explode(F.array("a", "b")).alias("node")).distinct().checkpoint()
+    members = members.join(wanted, "node").checkpoint()
     sets = docs.withColumnRenamed("doc_id", "node").join(wanted, "node").mapInArrow(
         _sets, "node long, shingles array<long>").checkpoint()
-    links, tried, turn = _verified(likely, sets).checkpoint(), likely, 1
+    tried = _best(met, "node").checkpoint()
+    links, turn, idle = _verified(tried, sets).checkpoint(), 1, 0
     roots = connected(links)
-    while True:
-        likely = _likely(members, roots, turn, tried).checkpoint()
+    while idle < IDLE_TURNS:
+        likely = _best(_met(members, roots, turn).join(tried, ["a", "b"], "left_anti"), "node", "other").checkpoint()
         found = _verified(likely, sets).checkpoint()
+        tried, turn = tried.union(likely), turn + 1
         if found.isEmpty():
-            break
-        links, tried, turn = links.union(found), tried.union(likely), turn + 1
-        roots = connected(links)
+            idle += 1
+        else:
+            links, idle = links.union(found), 0
+            roots = connected(links)
 
     grouped = nodes.join(roots, "node", "left").select(*identity, F.coalesce("root", "node").alias("component_id"))
     own = signed.select("doc_id", *identity).distinct()
