@@ -90,7 +90,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     runs = docs.mapInArrow(_runs, "doc_id long, version long, run long, start long, end long")
     firsts = (runs.groupBy("run").agg(F.min(F.struct("doc_id", "version", "start")).alias("first"),
                                       F.max(F.struct("doc_id", "version", "start")).alias("last"))
-              .where("first != last").select("run", "first"))
+              .where("first != last").select("run", "first")
+              .checkpoint())  # apart from the join below, so that Spark can split a very common run there
     repeated = (runs.join(firsts, "run").where(F.struct("doc_id", "version", "start") != F.col("first"))
                 .groupBy("doc_id", "version")
                 .agg(F.collect_set(F.struct("start", "end")).alias("ranges"), F.collect_set("first.doc_id").alias("first_in")))
