@@ -30,8 +30,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 GROUPS = 32
 #: Identities: OWN frequent words, the rest shared.
 VOCABULARY, OWN = GROUPS * GROUPS, 768
-WINDOW, WIDTH = 2, 24
-MINIBATCH, RATE = 2048, 0.15
+WINDOW, WIDTH = 2, 16
+MINIBATCH, RATE = 4096, 0.2
 _EDGE = VOCABULARY
 _PLACES = [k for k in range(-WINDOW, WINDOW + 1) if k]
 _SHAPES = {"context": (len(_PLACES), VOCABULARY + 1, WIDTH), "group": (WIDTH + 1, GROUPS), "member": (GROUPS, WIDTH + 1, GROUPS)}
@@ -47,9 +47,12 @@ def _views(parameters: np.ndarray) -> dict[str, np.ndarray]:
     return found
 
 
-def _softmax_logs(logits: np.ndarray) -> np.ndarray:
-    logits = logits - logits.max(axis=1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+def _softmax(weights: np.ndarray, hidden: np.ndarray) -> np.ndarray:
+    """Probabilities of the outputs, one row per output, as sums over rows are the quickest."""
+    found = weights.T @ hidden.T
+    np.exp(found - found.max(axis=0), out=found)
+    found /= found.sum(axis=0)
+    return found
 
 
 @dataclass
@@ -71,7 +74,7 @@ class Network:
                 identity = np.where(self.known[at] == words.hashes, self.identities[at], identity)
             lengths = np.diff(words.bounds)
             places = np.arange(len(identity)) + WINDOW * (1 + np.repeat(np.arange(len(lengths)), lengths))
-            spaced = np.full(len(identity) + WINDOW * (len(lengths) + 1), _EDGE)
+            spaced = np.full(len(identity) + WINDOW * (len(lengths) + 1), _EDGE, np.int16)  # short numbers sort fastest
             spaced[places] = identity
             yield spaced, places, lengths
 
@@ -86,25 +89,26 @@ class Network:
         """Of the word at each place, given its neighbours."""
         views, hidden = _views(self.parameters), self.forward(spaced, places)
         group, member = np.divmod(spaced[places], GROUPS)
-        logs = _softmax_logs(hidden @ views["group"])[np.arange(len(places)), group]
+        found = _softmax(views["group"], hidden)[group, np.arange(len(places))]
         for g, rows in _by_group(group):
-            logs[rows] += _softmax_logs(hidden[rows] @ views["member"][g])[np.arange(len(rows)), member[rows]]
-        return logs
+            found[rows] *= _softmax(views["member"][g], hidden[rows])[member[rows], np.arange(len(rows))]
+        return np.log(np.maximum(found, np.finfo(np.float32).tiny))
 
     def learn(self, spaced: np.ndarray, places: np.ndarray) -> None:
         """One step of gradient descent on the words at the given places."""
         views, hidden = _views(self.parameters), self.forward(spaced, places)
         group, member = np.divmod(spaced[places], GROUPS)
-        error = np.exp(_softmax_logs(hidden @ views["group"]))
-        error[np.arange(len(places)), group] -= 1
-        back = error @ views["group"].T
-        views["group"] -= RATE / len(places) * (hidden.T @ error)
+        error = _softmax(views["group"], hidden)
+        error[group, np.arange(len(places))] -= 1
+        back = (views["group"] @ error).T
+        views["group"] -= RATE / len(places) * (error @ hidden).T
         for g, rows in _by_group(group):
             weights = views["member"][g]
-            error = np.exp(_softmax_logs(hidden[rows] @ weights))
-            error[np.arange(len(rows)), member[rows]] -= 1
-            back[rows] += error @ weights.T
-            weights -= RATE / len(rows) ** 0.5 / len(places) ** 0.5 * (hidden[rows].T @ error)
+            own = hidden[rows]
+            error = _softmax(weights, own)
+            error[member[rows], np.arange(len(rows))] -= 1
+            back[rows] += (weights @ error).T
+            weights -= RATE / len(rows) ** 0.5 / len(places) ** 0.5 * (error @ own).T
         back = (back * (1 - hidden * hidden))[:, 1:]
         for i, k in enumerate(_PLACES):
             word = spaced[places + k]
@@ -119,8 +123,8 @@ class Network:
             for column in texts:
                 counts, sums = [], []
                 for spaced, places, lengths in self.texts(column):
-                    logs = np.concatenate([[0.0], *(self.log_probabilities(spaced, places[at:at + 16 * MINIBATCH])
-                                                    for at in range(0, len(places), 16 * MINIBATCH))])
+                    logs = np.concatenate([[0.0], *(self.log_probabilities(spaced, places[at:at + 8 * MINIBATCH])
+                                                    for at in range(0, len(places), 8 * MINIBATCH))])
                     counts.append(lengths)
                     sums.append(np.diff(np.cumsum(logs)[np.cumsum([0, *lengths])]))
                 yield pa.StructArray.from_arrays(
