@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwatch.llm.components import connected
@@ -30,10 +30,9 @@ _MINIMA = 4 * HALVES
 # By their sketches, two documents with a similarity of 0.75 agree in 31 of 40 minima, and in fewer than 22
 # only once in 3,000 pairs.
 _LEAST_AGREEING = 22
-#: Buckets up to this size are compared in full; nodes of larger ones meet about so many others at a time.
-SMALL_BUCKET, PIVOTS = 8, 1
-#: The search ends when so many turns in a row find no link.
-IDLE_TURNS = 1
+#: A bucket is compared in full if at most so many of its nodes are outside its largest component. In others, each
+#: of these meets about so many nodes at first, and WIDER times as many in each further turn.
+FEW_STRAYS, WIDER = 8, 16
 # From so many agreeing minima on, a match is as good as sure to be confirmed.
 _SURE = 33
 
@@ -108,32 +107,44 @@ def _agreeing(other: str) -> Column:
     return count
 
 
-def _met(members: DataFrame, roots: DataFrame | None, turn: int) -> DataFrame:
+def _placed(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """`members` with the component `root` of each node."""
+    return members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+
+def _divided(placed: DataFrame) -> DataFrame:
+    """The buckets with nodes of several components: key, its largest component `main`, and how many are outside it."""
+    largest = F.max(F.struct("n", (-F.col("root")).alias("low"), "root"))
+    return (placed.groupBy("key", "root").agg(F.count("*").alias("n"))
+            .groupBy("key").agg(F.sum("n").alias("n"), largest.alias("largest"))
+            .select("key", F.col("largest.root").alias("main"), (F.col("n") - F.col("largest.n")).alias("strays")).where("strays > 0"))
+
+
+def _met(placed: DataFrame, divided: DataFrame, breadth: int, also: Column | None = None) -> DataFrame:
     """Pairs (a, b) of nodes that share a bucket, are in different components and resemble each other.
 
-    Each bucket's nodes meet a few nodes of the same bucket: the lowest one in the first turn, when every
-    node is a component, then others drawn anew each turn. So small buckets are compared in full, and in
-    large ones the work is proportional to their rows. Each pair comes with `node`, the one that
-    met a pivot, the pivot's component `other`, and `agreeing`.
+    One of two such nodes is always outside the bucket's largest component, so only these strays look for
+    others. They meet all nodes of the bucket if there are at most `breadth` strays, else about as many drawn
+    ones as keep the work at `breadth` comparisons for each of the bucket's rows, and those for which `also`
+    holds. Each pair comes with `node`, the one that met another, the other's component `other`, and `agreeing`.
     """
-    sketch = ["node", "low_bits", "high_bits"]
-    placed = members.withColumn("root", F.col("node")) if roots is None else members.join(roots, "node", "left").select(
-        "key", *sketch, F.coalesce("root", "node").alias("root"))
-    sizes = (placed.groupBy("key").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
-             .where("low != high"))
-    drawn = (F.col("node") == F.col("low") if roots is None else
-             (F.col("n") <= SMALL_BUCKET) | (F.pmod(F.xxhash64("node", "key", F.lit(turn)), F.floor(F.col("n") / PIVOTS)) == 0))
-    pivots = placed.join(sizes, "key").where(drawn).select("key", F.struct(*sketch, "root").alias("pivot"))
-    return (placed.join(pivots, "key").where((F.col("root") != F.col("pivot.root")) & (_agreeing("pivot") >= _LEAST_AGREEING))
+    sketch = ["node", "n_shingles", "low_bits", "high_bits", "root"]
+    rows = placed.join(divided, "key")
+    drawn = F.pmod(F.xxhash64("node", "key", F.lit(breadth)), F.col("strays")) < breadth
+    pivots = rows.where(drawn if also is None else (F.col("strays") <= breadth) | also).select("key", F.struct(*sketch).alias("pivot"))
+    smaller, larger = (f("n_shingles", "pivot.n_shingles") for f in (F.least, F.greatest))
+    return (rows.where("root != main").join(pivots, "key")
+            .where((F.col("root") != F.col("pivot.root")) & (100 * smaller >= SIMILARITY_PERCENT * larger)
+                   & (_agreeing("pivot") >= _LEAST_AGREEING))
             .select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b"), "node",
                     F.col("pivot.root").alias("other"), _agreeing("pivot").alias("agreeing")).distinct())
 
 
-def _best(met: DataFrame, *by: str) -> DataFrame:
-    """The pair that agrees best for each node, or for each node and component; of sure ones, that with the
-    lowest node, so that most of a group links to the same one."""
-    order = F.struct(F.least("agreeing", F.lit(_SURE)).alias("agreeing"), (-F.col("a")).alias("low"), "a", "b")
-    return met.groupBy(*by).agg(F.max(order).alias("best")).select("best.a", "best.b").distinct()
+def _ranked(met: DataFrame, *by: str) -> DataFrame:
+    """(a, b, rank): how well each pair agrees among those of its node, or of its node and component; of sure
+    ones, that with the lowest node is first, so that most of a group links to the same one."""
+    order = Window.partitionBy(*by).orderBy(F.least("agreeing", F.lit(_SURE)).desc(), "a", "b")
+    return met.withColumn("rank", F.row_number().over(order)).groupBy("a", "b").agg(F.min("rank").alias("rank"))
 
 
 def _verified(likely: DataFrame, sets: DataFrame) -> DataFrame:
@@ -152,10 +163,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links lead to, the document's own included) and kept (true for that document alone).
 
     Documents with equal sets become one node first, so copies cost no pairs. Nodes that share a table key
-    are candidates. Listing all pairs of a bucket would take the square of its size, so each node is
-    compared with a few pivots only: first with the bucket's lowest node, then, as long as that finds
-    links, with newly drawn nodes of other components. Links are confirmed on the full sets. What is
-    compared in a turn is proportional to the buckets' rows, whatever their size.
+    are candidates. Listing all pairs of a large bucket would take the square of its size, but pairs within
+    a component need no check. So nodes first meet the bucket's lowest node, which joins most of a group,
+    then more and more nodes of other components, until every candidate pair is either within a component
+    or was checked on the full sets. Only nodes that stay apart from their bucket's largest component are
+    compared with all of it.
 
     Null and blank texts have no shingles and stay alone. Repeated rows give one row. Rows without a
     doc_id are linked with nothing: component_id is null and kept is true. Other columns are ignored.
@@ -167,25 +179,31 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     identity, sketch = ["n_shingles", "set_a", "set_b"], ["low_bits", "high_bits"]
     nodes = (signed.where("doc_id is not null and n_shingles > 0").groupBy(*identity, *sketch)
              .agg(F.min("doc_id").alias("node"), F.first("halves").alias("halves")).checkpoint())
-    members = _table_keys(nodes).join(nodes.select("node", *sketch), "node").checkpoint()
-
-    # Only nodes that resemble a pivot go on, so that few full sets are needed.
-    met = _met(members, None, 0).checkpoint()
-    wanted = met.select(F.explode(F.array("a", "b")).alias("node")).distinct().checkpoint()
+    members = _table_keys(nodes).join(nodes.select("node", "n_shingles", *sketch), "node").checkpoint()
+
+    # Small buckets are compared in full at once, so their nodes go on only if they resemble another one.
+    alone = members.withColumn("root", F.col("node"))
+    divided = _divided(alone).checkpoint()
+    met = _met(alone, divided, FEW_STRAYS, F.col("node") == F.col("main")).checkpoint()
+    wanted = (met.select(F.explode(F.array("a", "b")).alias("node"))
+              .union(members.join(divided.where(F.col("strays") > FEW_STRAYS), "key").select("node")).distinct().checkpoint())
     members = members.join(wanted, "node").checkpoint()
     sets = docs.withColumnRenamed("doc_id", "node").join(wanted, "node").mapInArrow(
         _sets, "node long, shingles array<long>").checkpoint()
-    tried = _best(met, "node").checkpoint()
-    links, turn, idle = _verified(tried, sets).checkpoint(), 1, 0
-    roots = connected(links)
-    while idle < IDLE_TURNS:
-        likely = _best(_met(members, roots, turn).join(tried, ["a", "b"], "left_anti"), "node", "other").checkpoint()
+    tried = _ranked(met, "node").where("rank = 1").select("a", "b").checkpoint()
+    links = _verified(tried, sets).checkpoint()
+    roots, breadth, depth, complete = connected(links), FEW_STRAYS, 1, False
+    while not complete:
+        placed = _placed(members, roots)
+        divided = _divided(placed).checkpoint()
+        most = divided.agg(F.max("strays")).first()[0] or 0
+        ranked = _ranked(_met(placed, divided, breadth).join(tried, ["a", "b"], "left_anti"), "node", "other").checkpoint()
+        likely = ranked.where(F.col("rank") <= depth).select("a", "b")
         found = _verified(likely, sets).checkpoint()
-        tried, turn = tried.union(likely), turn + 1
-        if found.isEmpty():
-            idle += 1
-        else:
-            links, idle = links.union(found), 0
+        complete = most <= breadth and ranked.where(F.col("rank") > depth).isEmpty()
+        tried, breadth, depth = tried.union(likely), breadth * WIDER, depth * WIDER
+        if not found.isEmpty():
+            links = links.union(found)
             roots = connected(links)
 
     grouped = nodes.join(roots, "node", "left").select(*identity, F.coalesce("root", "node").alias("component_id"))

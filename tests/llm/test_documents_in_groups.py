@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import random
 
 from llm.corpora import edited, no_documents, odd_documents, prose
 from stockwatch.llm.decontamination import contaminated, decontaminate
@@ -36,6 +37,13 @@ def test_near_duplicates_are_those_of_all_pairs(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_near_duplicates_with_few_partners_in_a_large_group(spark):
+    rng, base = random.Random(5), prose(77, 150)
+    docs = [(i, edited(base, rng.sample(range(150), 3 + i % 2), f"w{i}x")) for i in range(400)]
+    found = near_duplicates(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == _components(docs)
+
+
 def test_near_duplicates_of_odd_rows(spark):
     found = {r.doc_id: r for r in near_duplicates(odd_documents(spark)).collect()}
     assert set(found) == {1, 2, 3, 4, 5, 6, None}
