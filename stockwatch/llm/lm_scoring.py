@@ -5,16 +5,18 @@ The sum of the log-probabilities tells how well a document fits the corpus. Trai
 corpus once: each partition trains a copy of the network on its own documents, and the copies are averaged
 by the number of words they saw. The networks are plain numpy.
 
-Frequent words have an identity of their own; the others share a fixed number of identities by hash. The
-output is a probability of the identity's group times that of the identity in its group, which takes twice
-the square root of the vocabulary in outputs instead of all of it.
+Frequent words have an identity of their own, and the number of these grows with the corpus; the others share
+identities by hash. The output is a probability of the identity's group times that of the identity in its
+group, which takes twice the square root of the vocabulary in outputs instead of all of it. A word that shares
+its identity gets its part of that probability by its count in the corpus, so every word has one of its own.
 """
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -24,25 +26,31 @@ from pyspark.sql import functions as F
 
 from stockwatch.llm.sums import sum_over_partitions
 from stockwatch.llm.words import Splitter, pieces
+from stockwatch.sources.store import checkpoint_root
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-GROUPS = 32
-#: Identities: OWN frequent words, the rest shared.
-VOCABULARY, OWN = GROUPS * GROUPS, 768
-WINDOW, WIDTH = 2, 16
-MINIBATCH, RATE = 4096, 0.2
-_EDGE = VOCABULARY
+#: The most frequent of every so many distinct words has an identity of its own, and at least so many words have.
+WORDS_PER_OWN, LEAST_OWN = 400, 768
+WINDOW, WIDTH = 2, 24
+MINIBATCH, RATE = 2048, 0.15
 _PLACES = [k for k in range(-WINDOW, WINDOW + 1) if k]
-_SHAPES = {"context": (len(_PLACES), VOCABULARY + 1, WIDTH), "group": (WIDTH + 1, GROUPS), "member": (GROUPS, WIDTH + 1, GROUPS)}
-_SIZE = sum(int(np.prod(shape)) for shape in _SHAPES.values())
 
 
-def _views(parameters: np.ndarray) -> dict[str, np.ndarray]:
+def _groups(own: int) -> int:
+    """Groups, and identities in each, so that at least a quarter of all identities are shared ones."""
+    return math.ceil(math.sqrt(own * 4 / 3))
+
+
+def _shapes(groups: int) -> dict[str, tuple[int, ...]]:
+    return {"context": (len(_PLACES), groups * groups + 1, WIDTH), "group": (WIDTH + 1, groups), "member": (groups, WIDTH + 1, groups)}
+
+
+def _views(parameters: np.ndarray, groups: int) -> dict[str, np.ndarray]:
     """The network's arrays, as views of one vector."""
     found, at = {}, 0
-    for name, shape in _SHAPES.items():
-        found[name] = parameters[at:at + int(np.prod(shape))].reshape(shape)
+    for name, shape in _shapes(groups).items():
+        found[name] = parameters[at:at + math.prod(shape)].reshape(shape)
         at += found[name].size
     return found
 
@@ -57,38 +65,46 @@ def _softmax(weights: np.ndarray, hidden: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Network:
-    """Sorted hashes of the frequent words, their identities, and all parameters."""
+    """Sorted hashes of the frequent words, their identities, how many identities aren't shared, the logarithm of
+    how often words of each shared one occur, and all parameters."""
 
     known: np.ndarray
     identities: np.ndarray
+    own: int
+    log_shared: np.ndarray
     parameters: np.ndarray
 
-    def texts(self, column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Runs of texts as identities with edges between them, the places of the words, and words per text."""
+    @property
+    def groups(self) -> int:
+        return _groups(self.own)
+
+    def texts(self, column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """Runs of texts as identities with edges between them, the places of the words, words per text, and their hashes."""
+        edge = self.groups ** 2
         splitter = Splitter()
         for _, _, data, bounds in pieces(column):
             words = splitter.split(data, bounds)
-            identity = OWN + (words.hashes % np.uint64(VOCABULARY - OWN)).astype(np.int64)
+            identity = self.own + _shared(words.hashes, edge - self.own)
             if len(self.known):
                 at = np.minimum(np.searchsorted(self.known, words.hashes), len(self.known) - 1)
                 identity = np.where(self.known[at] == words.hashes, self.identities[at], identity)
             lengths = np.diff(words.bounds)
             places = np.arange(len(identity)) + WINDOW * (1 + np.repeat(np.arange(len(lengths)), lengths))
-            spaced = np.full(len(identity) + WINDOW * (len(lengths) + 1), _EDGE, np.int16)  # short numbers sort fastest
+            spaced = np.full(len(identity) + WINDOW * (len(lengths) + 1), edge, np.min_scalar_type(-edge - 1))  # short numbers sort fastest
             spaced[places] = identity
-            yield spaced, places, lengths
+            yield spaced, places, lengths, words.hashes
 
     def forward(self, spaced: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The hidden layer at the given places, with a constant 1 in front."""
-        context = _views(self.parameters)["context"]
+        context = _views(self.parameters, self.groups)["context"]
         hidden = np.ones((len(places), WIDTH + 1), np.float32)
         hidden[:, 1:] = np.tanh(sum(context[i][spaced[places + k]] for i, k in enumerate(_PLACES)))
         return hidden
 
     def log_probabilities(self, spaced: np.ndarray, places: np.ndarray) -> np.ndarray:
         """Of the word at each place, given its neighbours."""
-        views, hidden = _views(self.parameters), self.forward(spaced, places)
-        group, member = np.divmod(spaced[places], GROUPS)
+        views, hidden = _views(self.parameters, self.groups), self.forward(spaced, places)
+        group, member = np.divmod(spaced[places], self.groups)
         found = _softmax(views["group"], hidden)[group, np.arange(len(places))]
         for g, rows in _by_group(group):
             found[rows] *= _softmax(views["member"][g], hidden[rows])[member[rows], np.arange(len(rows))]
@@ -96,8 +112,8 @@ class Network:
 
     def learn(self, spaced: np.ndarray, places: np.ndarray) -> None:
         """One step of gradient descent on the words at the given places."""
-        views, hidden = _views(self.parameters), self.forward(spaced, places)
-        group, member = np.divmod(spaced[places], GROUPS)
+        views, hidden = _views(self.parameters, self.groups), self.forward(spaced, places)
+        group, member = np.divmod(spaced[places], self.groups)
         error = _softmax(views["group"], hidden)
         error[group, np.arange(len(places))] -= 1
         back = (views["group"] @ error).T
@@ -118,20 +134,35 @@ class Network:
             views["context"][i][word[order[first]]] -= RATE / np.sqrt(counts)[:, None] * np.add.reduceat(back[order], first, axis=0)
 
     def score(self, text: str = "text") -> Column:
-        """A struct: n_words and log_probability, the sum over the words of a text; 0 for empty and null ones."""
+        """A struct: n_words, log_probability, the sum over the words of a text, 0 for empty and null ones, and `rare`.
+
+        `rare` has the hashes of the words that share an identity. Each counts here as if it occurred once in the
+        corpus, so the logarithm of its count is still to be added.
+        """
         def scored(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for column in texts:
-                counts, sums = [], []
-                for spaced, places, lengths in self.texts(column):
+                counts, sums, rare, n_rare = [], [], [], []
+                for spaced, places, lengths, hashes in self.texts(column):
                     logs = np.concatenate([[0.0], *(self.log_probabilities(spaced, places[at:at + 8 * MINIBATCH])
                                                     for at in range(0, len(places), 8 * MINIBATCH))])
+                    bounds, shared = np.cumsum([0, *lengths]), spaced[places] >= self.own
+                    logs[1:][shared] -= self.log_shared[spaced[places][shared] - self.own]
                     counts.append(lengths)
-                    sums.append(np.diff(np.cumsum(logs)[np.cumsum([0, *lengths])]))
+                    sums.append(np.diff(np.cumsum(logs)[bounds]))
+                    rare.append(hashes[shared])
+                    n_rare.append(np.diff(np.cumsum([0, *shared])[bounds]))
+                offsets = np.cumsum(np.concatenate([[0], *n_rare])).astype(np.int32)
                 yield pa.StructArray.from_arrays(
-                    [pa.array(np.concatenate([*counts, []]).astype(np.int64)), pa.array(np.concatenate([*sums, []]))],
-                    ["n_words", "log_probability"])
+                    [pa.array(np.concatenate([*counts, []]).astype(np.int64)), pa.array(np.concatenate([*sums, []])),
+                     pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([*rare, np.zeros(0, np.uint64)]).view(np.int64)))],
+                    ["n_words", "log_probability", "rare"])
+
+        return F.arrow_udf(scored, "n_words long, log_probability double, rare array<long>")(text)
+
 
-        return F.arrow_udf(scored, "n_words long, log_probability double")(text)
+def _shared(hashes: np.ndarray, n: int) -> np.ndarray:
+    """Which of n shared identities each word has."""
+    return ((hashes >> np.uint64(1)) % np.uint64(n)).astype(np.int64)
 
 
 def _by_group(group: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -149,30 +180,42 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
 
 
-def train_network(docs: DataFrame) -> Network:
-    """Learn from all texts. Without any words, every word gets the same probability."""
+def count_words(docs: DataFrame) -> DataFrame:
+    """(word, n): the hash of every word in the texts, and how often it occurs."""
+    return docs.select("text").mapInArrow(_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def train_network(docs: DataFrame, counts: DataFrame) -> Network:
+    """Learn from all texts, whose words are counted in `counts`. Without any words, every word gets the same probability."""
     texts = docs.select("text")
-    frequent = (texts.mapInArrow(_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-                .orderBy(F.desc("n"), "word").limit(OWN).toPandas())
+    own = max(LEAST_OWN, counts.count() // WORDS_PER_OWN)
+    groups = _groups(own)
+    frequent = counts.orderBy(F.desc("n"), "word").limit(own).toPandas()
     known = frequent["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(known)
-    start = np.zeros(_SIZE, np.float32)
-    views = _views(start)
+    # The same identities as in _shared; frequent words are taken off again.
+    identity = F.shiftrightunsigned("word", 1) % (groups * groups - own)
+    sums = counts.groupBy(identity.alias("identity")).agg(F.sum("n").alias("n")).toPandas()
+    shared = np.zeros(groups * groups - own)
+    shared[sums["identity"].to_numpy(np.int64)] = sums["n"]
+    np.subtract.at(shared, _shared(known, len(shared)), frequent["n"].to_numpy(np.float64))
+    start = np.zeros(sum(map(math.prod, _shapes(groups).values())), np.float32)
+    views = _views(start, groups)
     for name in views:
         views[name][:] = np.random.default_rng(3).normal(0, 0.1, views[name].shape)
-    network = Network(known[order], order, start)
+    network = Network(known[order], order, own, np.log(np.maximum(shared, 1)), start)
 
     def train(total: np.ndarray, batches: Iterator[pa.RecordBatch]) -> None:
-        own, rng, seen = Network(network.known, network.identities, network.parameters.copy()), np.random.default_rng(5), 0
+        own, rng, seen = replace(network, parameters=network.parameters.copy()), np.random.default_rng(5), 0
         for batch in batches:
-            for spaced, places, _ in own.texts(batch.column(0)):
+            for spaced, places, *_ in own.texts(batch.column(0)):
                 places = rng.permutation(places)
                 for at in range(0, len(places), MINIBATCH):
                     own.learn(spaced, places[at:at + MINIBATCH])
                 seen += len(places)
         total[:-1], total[-1] = own.parameters * float(seen), seen
 
-    total = sum_over_partitions(texts, train, _SIZE + 1)
+    total = sum_over_partitions(texts, train, len(start) + 1)
     if total[-1]:
         network.parameters = (total[:-1] / total[-1]).astype(np.float32)
     return network
@@ -184,5 +227,12 @@ def score_documents(docs: DataFrame) -> DataFrame:
     One row per input row, null ids and repeated rows included. Null and empty texts have no words, a
     log_probability of 0 and a null mean.
     """
-    return (docs.select("doc_id", train_network(docs).score().alias("found")).select("doc_id", "found.*")
+    checkpoint_root(docs.sparkSession)
+    counts = count_words(docs).checkpoint()
+    scored = (docs.select("doc_id", F.monotonically_increasing_id().alias("row"), train_network(docs, counts).score().alias("found"))
+              .select("doc_id", "row", "found.*").checkpoint())
+    rare = (scored.select("row", F.explode("rare").alias("word")).join(counts, "word")
+            .groupBy("row").agg(F.sum(F.log("n")).alias("log_counts")))
+    return (scored.join(rare, "row", "left")
+            .select("doc_id", "n_words", (F.col("log_probability") + F.coalesce("log_counts", F.lit(0.0))).alias("log_probability"))
             .withColumn("mean_log_probability", F.try_divide("log_probability", "n_words")))

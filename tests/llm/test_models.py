@@ -64,6 +64,17 @@ def test_language_model_prefers_the_corpus_to_shuffled_words(spark):
     assert min(means[i] for i in range(40)) > max(means[1000 + i] for i in range(4))
 
 
+def test_language_model_tells_rare_words_apart(spark):
+    # Made-up words: 800 frequent ones, and rare ones that occur nine times or once.
+    docs = [(-1 - i, " ".join(f"often{(i * 40 + k) % 800}" for k in range(40))) for i in range(400)]
+    docs += [(i, f"often1 often2 some{i % 300} often3 often4") for i in range(2700)]
+    docs += [(5000 + i, f"often1 often2 single{i} often3 often4") for i in range(300)]
+    found = score_documents(spark.createDataFrame(docs, "doc_id long, text string")).where("doc_id >= 0")
+    some, single = (r[0] for r in found.groupBy(F.col("doc_id") >= 5000).agg(F.avg("log_probability").alias("mean"))
+                    .orderBy(F.col("(doc_id >= 5000)")).select("mean").collect())
+    assert 1.5 < some - single < 3
+
+
 def test_language_model_on_odd_rows(spark):
     found = score_documents(odd_documents(spark))
     assert found.count() == 8 and found.where("n_words = 0 and log_probability = 0 and mean_log_probability is null").count() == 3
