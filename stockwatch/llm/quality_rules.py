@@ -5,7 +5,8 @@ much is decided on labelled documents, separately for each stratum (such as a la
 strict, a cutoff is accepted while an exact binomial test shows that the share of good documents it
 rejects stays below the allowed one; the first cutoff that fails the test ends the search. Such a
 sequence needs no correction for its own length. The tests of all strata and rules share the error
-probability between them, so all guarantees hold together.
+probability between them, so all guarantees hold together. A stratum with too few labels to pass any test
+has no cutoffs.
 """
 
 from __future__ import annotations
@@ -20,8 +21,6 @@ from stockwatch.sources.store import checkpoint_root
 #: Largest share of a stratum's good documents that all rules together may reject, and the
 #: probability that this fails anywhere.
 MAX_FALSE_REJECTION, ERROR_PROBABILITY = 0.05, 0.05
-#: Strata with fewer good labelled documents share their cutoffs.
-LEAST_LABELLED = 500
 MIN_WORDS, MAX_REPEATED_PERCENT = 50, 50
 CUTOFFS = (0.9, 0.8, 0.7, 0.6, 0.5, 0.45, 0.4, 0.35, 0.3, 0.25, 0.2, 0.17, 0.14, 0.12, 0.1, 0.08, 0.06, 0.05, 0.04, 0.03, 0.02, 0.01)
 _SPACE, _SYMBOLS, _CAPITALS = " \t\n\u000b\f\r", "#*$%&|<>", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -93,16 +92,17 @@ def strictest(rejected: list[int], n: int, share: float, error: float) -> float
 def choose_cutoffs(labelled: DataFrame) -> dict[str | None, dict[str, float | None]]:
     """Cutoffs per stratum and rule, from good documents (stratum, and the counts); None rejects nothing.
 
-    The key None holds the cutoffs of strata with too few labels, chosen on all of these together.
+    Strata that would fail every test even if no good document were rejected are left out, so that they take
+    no part of the error probability.
     """
-    sizes = labelled.groupBy("stratum").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_LABELLED)
+    share = MAX_FALSE_REJECTION / len(RULES)
+    least = math.log(ERROR_PROBABILITY / len(RULES)) / math.log1p(-share)
     above = [F.count_if(F.expr(RULES[rule]) > cutoff) for rule in RULES for cutoff in CUTOFFS]
-    rows = (labelled.join(sizes.withColumnRenamed("stratum", "own"), F.col("stratum") == F.col("own"), "left")
-            .groupBy("own").agg(F.count("*"), *above).collect())
-    share, error = MAX_FALSE_REJECTION / len(RULES), ERROR_PROBABILITY / max(1, len(rows) * len(RULES))
+    rows = labelled.groupBy("stratum").agg(F.count("*").alias("n"), *above).where(F.col("n") >= least).collect()
+    error = ERROR_PROBABILITY / max(1, len(rows) * len(RULES))
     step = len(CUTOFFS)
-    return {own: {rule: strictest(list(k[i * step:(i + 1) * step]), n, share, error) for i, rule in enumerate(RULES)}
-            for own, n, *k in rows}
+    return {stratum: {rule: strictest(list(k[i * step:(i + 1) * step]), n, share, error) for i, rule in enumerate(RULES)}
+            for stratum, n, *k in rows}
 
 
 def apply_rules(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
@@ -110,7 +110,7 @@ def apply_rules(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> Da
 
     Returns doc_id, the five COUNTS, base_failed (under 50 words, or more than half of them repeated) and
     kept (false if base_failed or if a rule rejects the document). One row per input row, so repeated rows
-    stay. Null texts have no words. A null stratum is judged like those with few labels; without labels,
+    stay. Null texts have no words. A null stratum is one like any other; where a stratum has too few labels,
     only the basic rules reject anything. Cutoffs are learnt from documents that pass the basic rules.
     """
     checkpoint_root(docs.sparkSession)
@@ -122,7 +122,8 @@ def apply_rules(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> Da
     rejected = F.lit(False)
     for rule, value in RULES.items():
         known = [F.lit(x) for own, chosen in cutoffs.items() if own is not None for x in (own, chosen[rule] or math.inf)]
-        rest = F.lit(cutoffs.get(None, {}).get(rule) or math.inf)
-        cutoff = F.coalesce(F.create_map(*known)[F.col("stratum")], rest) if known else rest
-        rejected |= F.expr(value) > cutoff
+        cutoff = F.when(F.col("stratum").isNull(), F.lit(cutoffs.get(None, {}).get(rule) or math.inf))
+        if known:
+            cutoff = F.coalesce(cutoff, F.create_map(*known)[F.col("stratum")])
+        rejected |= F.expr(value) > F.coalesce(cutoff, F.lit(math.inf))
     return seen.select("doc_id", *COUNTS, "base_failed", F.when(F.col("base_failed"), False).otherwise(~rejected).alias("kept"))

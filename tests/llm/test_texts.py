@@ -85,6 +85,13 @@ def test_rules_spare_good_documents(spark):
     assert abs(binomial_tail(2, 10, 0.3) - 0.3827827864) < 1e-9 and binomial_tail(0, 0, 0.1) == 1
 
 
+def test_rules_spare_a_small_stratum_unlike_the_others(spark):
+    docs = [(i, prose(i, 80), f"l{i % 4}", "a") for i in range(1800)] + [(2000 + i, prose(i, 80).upper(), "xx", "a") for i in range(4)]
+    docs = spark.createDataFrame(docs, "doc_id long, text string, lang string, source string")
+    judged = apply_rules(docs, docs.select("doc_id", F.lit(1).alias("quality"))).where("doc_id >= 2000")
+    assert judged.where("kept").count() == judged.where("not base_failed").count() == 4
+
+
 def test_rules_on_odd_rows(spark):
     labels = spark.createDataFrame([(1, 1), (2, None)], "doc_id long, quality int")
     found = apply_rules(odd_documents(spark), labels)
