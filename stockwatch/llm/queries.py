@@ -13,6 +13,7 @@ from stockwatch.llm.near_duplicates import near_duplicates
 from stockwatch.llm.pseudonyms import pseudonymise
 from stockwatch.llm.quality_classifier import train_quality_model
 from stockwatch.llm.quality_rules import apply_rules
+from stockwatch.llm.secrets import secrets_in_documents
 from stockwatch.llm.sentence_dedup import without_repeats
 from stockwatch.llm.toxicity import train_toxicity_model
 from stockwatch.sources.tables import table_path
@@ -88,3 +89,9 @@ def documents_by_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     model = train_toxicity_model(docs, _table(spark, data_dir, "labels"), ~held)
     return (docs.select("doc_id", held.alias("held_out"), model.judge().alias("found"))
             .select("doc_id", "held_out", "found.score", (F.col("found.score") >= 0.3).cast("int").alias("predicted"), "found.passages"))
+
+
+def secrets_in_all_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets of every document: how many a pattern finds, a digest of where these are, and all spans."""
+    found = secrets_in_documents(_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_assign", "n_access", "n_hex", F.sha2("known", 256).alias("base_sha256"), "spans")
