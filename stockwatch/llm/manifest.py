@@ -23,6 +23,8 @@ from stockwatch.sources.store import checkpoint_root
 RUN = 16
 BLOCK = RUN * RUN
 HEX = 64
+#: A source's size and beginning are looked up for this many documents at a time, so a very large one is split.
+CHUNK = BLOCK * BLOCK
 
 LEAF_COLUMNS = ["doc_id", "source", "lang", "n_chars", "text"]
 
@@ -103,9 +105,11 @@ def manifest(docs: DataFrame, received: Column | None = None) -> DataFrame:
     leaves = docs.select("doc_id", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("tree"), leaf_digest(*LEAF_COLUMNS).alias("leaf"),
                          (F.lit(None).cast("string") if received is None else received).alias("received")).checkpoint()
     numbered = assign_ids(leaves, "number", ["tree", "doc_id", "leaf"])
+    chunk = lambda number: F.floor(number / CHUNK)
     trees = numbered.groupBy("tree").agg(F.min("number").alias("first"), F.count("*").alias("size"))
     largest = trees.agg(F.max("size")).first()[0] or 0
-    nodes = numbered.join(trees, "tree").select(
+    chunks = trees.select("*", F.explode(F.sequence(chunk(F.col("first")), chunk(F.col("first") + F.col("size") - 1))).alias("chunk"))
+    nodes = numbered.withColumn("chunk", chunk(F.col("number"))).join(chunks, ["tree", "chunk"]).select(
         "tree", "size", (F.col("number") - F.col("first")).alias("place"), F.col("leaf").alias("digest"),
         F.struct("doc_id", "leaf", "received").alias("item"))
     return _climb(nodes, largest, True).select("item.doc_id", "item.leaf", "path", F.col("own_root").alias("subroot"), "root", "item.received")
