@@ -11,6 +11,8 @@ ordinary ones.
 
 from __future__ import annotations
 
+import base64
+import hashlib
 import re
 import sys
 from collections.abc import Iterator
@@ -55,9 +57,10 @@ def known_spans(text: str) -> list[tuple[int, int, str]]:
 
 
 def samples(docs: DataFrame, most: int = MAX_SAMPLED_TEXTS) -> DataFrame:
-    """Labelled samples (run string, secret boolean) from the `most` texts of `docs` with the lowest hash.
+    """Labelled samples (run string, secret boolean) from the `most` documents with the lowest hash.
 
-    Words become identifiers as people write them: joined by underscores or hyphens, and also in capitals.
+    Words become identifiers as people write them: joined by underscores or hyphens, and also in capitals. Each text's
+    digest in three encodings gives random strings. Only hashes are sorted, and the texts stay in their partitions.
     """
     def labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -67,15 +70,15 @@ def samples(docs: DataFrame, most: int = MAX_SAMPLED_TEXTS) -> DataFrame:
                           if m.end(group) - m.start(group) >= least}
                 words = [w for w in re.findall(r"[A-Za-z0-9+/_=-]{2,}", text) if w not in marked]
                 joined = "_".join(words), "-".join(words)
+                digest = hashlib.sha256(text.encode())
+                marked |= {digest.hexdigest(), digest.hexdigest().upper(), base64.b64encode(digest.digest()).decode()}
                 runs += [*marked, *words, *joined, *(j.upper() for j in joined)]
                 secret += [True] * len(marked) + [False] * (len(words) + 4)
             yield pa.RecordBatch.from_arrays([pa.array(runs, pa.string()), pa.array(secret, pa.bool_())], ["run", "secret"])
 
-    texts = docs.select("text").where(F.col("text").isNotNull()).orderBy(F.xxhash64("text")).limit(most)
-    found = texts.mapInArrow(labelled, "run string, secret boolean")
-    sums = texts.select(F.sha2("text", 256).alias("digest"))
-    encoded = F.array("digest", F.upper("digest"), F.translate(F.base64(F.unhex("digest")), "\r\n", ""))
-    return found.unionByName(sums.select(F.explode(encoded).alias("run"), F.lit(True).alias("secret")))
+    texts = docs.where(F.col("text").isNotNull()).select("text", F.xxhash64("doc_id", "text").alias("hash"))
+    highest = texts.select("hash").orderBy("hash").limit(most).agg(F.max("hash")).first()[0]
+    return texts.where(F.col("hash") <= F.lit(highest)).select("text").mapInArrow(labelled, "run string, secret boolean")
 
 
 def train(labelled: DataFrame) -> np.ndarray:
