@@ -17,10 +17,13 @@ from pyspark.sql import functions as F
 from stockwatch import schemas
 from stockwatch.operators import alerts as A
 from stockwatch.operators import change_rules as C
-from stockwatch.operators import changes, ingest, integrity, maintenance, receipts, seasonal
+from stockwatch.operators import changes, ingest, inserts, integrity, maintenance, movements, receipts, seasonal
 from stockwatch.operators import snapshot as S
-from stockwatch.operators.ids import assign_ids, max_id
+from stockwatch.operators.ids import max_id
 from stockwatch.plans import backfill
+from stockwatch.plans.period_close import close_period
+from stockwatch.plans.process_changes import INVENTORY_FEED_COLUMNS, received_batches
+from stockwatch.plans.process_changes import inventory_change_feed as period_feed
 from stockwatch.plans.process_changes import process_changes as run_period
 from stockwatch.session import prepare
 from stockwatch.sources.store import TableStore, checkpoint_root, input_key, warehouse_root
@@ -105,25 +108,14 @@ def overstock_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.overstock_alerts(t.products, t.inventory, t.reorder_points, AS_OF)
 
 
-def health_check_alerts(t: Tables, store: TableStore, as_of=AS_OF) -> DataFrame:
-    """The four daily checks at `as_of` as new alert rows with ids above the stored maximum."""
-    rows = S.health_check_rows(t.products, t.inventory, t.reorder_points, as_of)
-    rank = F.array_position(F.array(*[F.lit(r) for r in S.HEALTH_RULES]), F.col("rule"))
-    now = S.midnight(as_of)
-    rows = rows.select("*", rank.alias("_rank"),
-                       F.lit(False).alias("is_resolved"), F.lit(now).cast("timestamp").alias("created_at"),
-                       F.lit(None).cast("timestamp").alias("resolved_at"), F.lit(None).cast("string").alias("resolved_by"))
-    base = max_id(_current(store, t, "alerts"), "alert_id")
-    return assign_ids(rows, "alert_id", ["_rank", "product_id", "inventory_id"], start=base).select(
-        "rule", "alert_id", "product_id", "inventory_id", "alert_type", "severity", "message", "recommended_action",
-        "is_resolved", "created_at", "resolved_at", "resolved_by")
-
-
 def daily_health_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the daily checks and append the new alerts to the alerts table as a new version."""
+    """Run the daily checks and append the new alerts to the alerts table as a new version.
+
+    Each run adds its alerts to those of earlier runs.
+    """
     t, store = _open(spark, data_dir, "daily_health_check")
-    _extend(store, t, "alerts")
-    raised = health_check_alerts(t, store)
+    store.register("alerts", t.path("alerts"))
+    raised = S.health_check_alerts(t.products, t.inventory, t.reorder_points, AS_OF, max_id(_current(store, t, "alerts"), "alert_id"))
     written = store.commit(append={"alerts": raised.select(*schemas.column_names("alerts"))},
                            replace={"health_check_runs": raised})
     return _read_back(store, written, "health_check_runs", raised)
@@ -142,7 +134,7 @@ def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _reconcile_alert_rows(t: Tables, store: TableStore, reconciled: DataFrame) -> DataFrame:
     found = S.reconcile_alerts(reconciled, t.products, NOW)
     base = max_id(_current(store, t, "alerts"), "alert_id")
-    return assign_ids(found, "alert_id", ["count_id"], start=base).select(
+    return S.numbered_alerts(found, ["count_id"], base).select(
         "alert_id", "product_id", "alert_type", "severity", "message", "recommended_action",
         F.lit(False).alias("is_resolved"), F.lit(None).cast("timestamp").alias("resolved_at"),
         F.lit(None).cast("string").alias("resolved_by"), "created_at")
@@ -277,6 +269,12 @@ def transaction_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.transaction_log(_feed(t))
 
 
+def movement_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The movement log reconciled with the changes of the update feed."""
+    t, _ = _open(spark, data_dir)
+    return movements.movement_summary(t.transactions, C.transaction_log(_feed(t)))
+
+
 def fifo_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """FIFO warnings; the change feed is checkpointed once, as the rule reads it three times."""
     t, _ = _open(spark, data_dir)
@@ -347,6 +345,27 @@ def process_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read_back(store, written, "raised_alerts", effect.raised)
 
 
+def period_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Close the period; write inventory, movements, policies and alerts together."""
+    t, store = _open(spark, data_dir, "period_close")
+    closed = close_period(_core(t), t.stock_updates, t.stock_receipts, t.stock_counts, t.alert_resolutions, AS_OF)
+    _extend(store, t, "transactions")
+    written = store.commit(
+        replace={"closed_alerts": closed.alerts, "alerts": closed.alerts.select(*schemas.column_names("alerts")),
+                 "inventory": closed.inventory, "reorder_points": closed.reorder_points,
+                 "quarantine_stock_receipts": closed.effect.rejected_receipts,
+                 "quarantine_stock_updates": closed.effect.rejected_updates},
+        append={"transactions": closed.effect.transactions})
+    return _read_back(store, written, "closed_alerts", closed.alerts)
+
+
+def inventory_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every insert and update of a stock batch in the period, with its values before and after."""
+    t, _ = _open(spark, data_dir)
+    received, _ = received_batches(t.stock_receipts, t.products, max_id(t.inventory, "inventory_id"))
+    return period_feed(t.inventory, t.stock_updates, received).select(*INVENTORY_FEED_COLUMNS)
+
+
 # --- ingestion, integrity and upkeep ---------------------------------------------------------
 
 def _ingest_all(t: Tables):
@@ -362,6 +381,17 @@ def ingest_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read_back(store, written, "clean_products", accepted)
 
 
+def seed_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set up new products and reorder_points tables from the given ones, and quarantine what they can't take."""
+    t, store = _open(spark, data_dir, "seed_catalogue")
+    seeded = inserts.seed_catalogue(t.products, t.reorder_points, NOW)
+    listing = seeded.listing()
+    written = store.commit(replace={
+        "products": seeded.products.select(*schemas.column_names("products")), "reorder_points": seeded.policies, "seeded_products": listing,
+        "quarantine_products": seeded.rejected_products, "quarantine_reorder_points": seeded.rejected_policies})
+    return _read_back(store, written, "seeded_products", listing)
+
+
 def ingest_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     t, store = _open(spark, data_dir, "ingest_inventory")
     products, _, accepted, rejected = _ingest_all(t)

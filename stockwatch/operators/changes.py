@@ -60,13 +60,14 @@ def bad_status(c: Column | str = "set_status") -> Column:
     return col.isNotNull() & ~F.coalesce(is_valid_enum(col, schemas.STATUSES), F.lit(False))
 
 
-def target_batches(updates: DataFrame, inventory: DataFrame) -> DataFrame:
+def target_batches(updates: DataFrame, inventory: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """(update, batch) pairs: by inventory_id, else by product_id and normalised batch number.
 
-    Both are equi-joins; a batch number shared by several batches expands to one pair each.
+    Both are equi-joins; a batch number shared by several batches expands to one pair each. `keep` names
+    further batch columns to take along.
     """
     inv_cols = ["inventory_id", "product_id", "batch_number", "manufacturing_date", "expiry_date",
-                "quantity", "reserved_quantity", "status", "last_physical_count"]
+                "quantity", "reserved_quantity", "status", "last_physical_count", *keep]
     born = "_born" in inventory.columns  # batches inserted at a seq are seen only by later updates
     inv = inventory.select(*inv_cols, *(["_born"] if born else []))
     upd_cols = ["seq", "changed_at", "set_quantity", "quantity_delta", "set_reserved_quantity",
@@ -95,9 +96,9 @@ def change_feed(inventory: DataFrame, updates: DataFrame, seqs_per_chunk: int =
     return replay_pairs(targeted_updates(inventory, updates), seqs_per_chunk, with_links)
 
 
-def targeted_updates(inventory: DataFrame, updates: DataFrame) -> DataFrame:
+def targeted_updates(inventory: DataFrame, updates: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Distinct valid updates paired with every batch they target, with the batch's snapshot values."""
-    return target_batches(distinct_updates(updates).where(~bad_status()), inventory)
+    return target_batches(distinct_updates(updates).where(~bad_status()), inventory, keep)
 
 
 def _snapshot_value(field: str) -> Column:
@@ -105,9 +106,11 @@ def _snapshot_value(field: str) -> Column:
 
 
 def replay_pairs(pairs: DataFrame, seqs_per_chunk: int = SEQS_PER_CHUNK,
-                 with_links: bool = False) -> DataFrame:
+                 with_links: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Replay (update, batch) pairs per batch in seq order (pairs as `target_batches` makes them).
 
+    Columns of the pairs named in `keep` are taken along.
+
     Every batch is cut into the same seq ranges, whatever its size: most batches have rows in few of
     them, and a very busy one is spread over many tasks. `inventory_id` may be any key that names one
     independent replay, which lets callers replay several variants of one batch at once.
@@ -169,10 +172,10 @@ def replay_pairs(pairs: DataFrame, seqs_per_chunk: int = SEQS_PER_CHUNK,
         carry[f"_start_{field}"] = F.when(prev.isNotNull(), prev["v"]).otherwise(F.col(f"_snap.{field}0"))
     starts = summaries.select("inventory_id", "_chunk", *[v.alias(k) for k, v in carry.items()])
 
-    return _images(rows, starts, with_links)
+    return _images(rows, starts, with_links, keep)
 
 
-def _images(rows: DataFrame, starts: DataFrame, with_links: bool) -> DataFrame:
+def _images(rows: DataFrame, starts: DataFrame, with_links: bool, keep: tuple[str, ...]) -> DataFrame:
     """Absolute before and after images, from relative ones and the chunks' starting states."""
     joined = rows.join(starts, ["inventory_id", "_chunk"])
     rows_links = [F.coalesce("_prev_in_chunk", "_prev_chunk_last").alias("prev_seq"),
@@ -195,12 +198,22 @@ def _images(rows: DataFrame, starts: DataFrame, with_links: bool) -> DataFrame:
         last_value("status", "excl").alias("old_status"), last_value("status", "incl").alias("new_status"),
         last_value("last_physical_count", "excl").alias("old_last_physical_count"),
         last_value("last_physical_count", "incl").alias("new_last_physical_count"),
-        *links,
+        *links, *keep,
     )
     return out.select(
         *FEED_COLUMNS[:11], available("old_quantity", "old_reserved_quantity").alias("old_available"),
         available("new_quantity", "new_reserved_quantity").alias("new_available"), *FEED_COLUMNS[13:],
-        *(["prev_seq", "next_seq"] if with_links else []))
+        *(["prev_seq", "next_seq"] if with_links else []), *keep)
+
+
+def linked(feed: DataFrame, seqs_per_chunk: int = SEQS_PER_CHUNK) -> DataFrame:
+    """A feed with `prev_seq` and `next_seq`, the batch's previous and next row, found within `seq` ranges first."""
+    rows = feed.withColumn("_chunk", F.floor(F.col("seq") / F.lit(seqs_per_chunk)))
+    inside, over = Window.partitionBy("inventory_id", "_chunk").orderBy("seq"), Window.partitionBy("inventory_id").orderBy("_chunk")
+    chunks = (rows.groupBy("inventory_id", "_chunk").agg(F.min("seq").alias("_first"), F.max("seq").alias("_last"))
+              .select("inventory_id", "_chunk", F.lag("_last").over(over).alias("_before"), F.lead("_first").over(over).alias("_after")))
+    return (rows.withColumns({"_lag": F.lag("seq").over(inside), "_lead": F.lead("seq").over(inside)}).join(chunks, ["inventory_id", "_chunk"])
+            .select(*feed.columns, F.coalesce("_lag", "_before").alias("prev_seq"), F.coalesce("_lead", "_after").alias("next_seq")))
 
 
 def apply_changes(inventory: DataFrame, feed: DataFrame) -> DataFrame:

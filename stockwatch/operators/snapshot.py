@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from stockwatch.functions import available, norm
 from stockwatch.functions import messages as M
+from stockwatch.operators.ids import assign_ids
 
 DEFAULT_AS_OF = dt.date(2025, 2, 1)
 COLD_MONTHS = (12, 1, 2)
@@ -133,6 +134,22 @@ def health_check_rows(products: DataFrame, inventory: DataFrame, reorder_points:
             .unionByName(shape(overstock_alerts(products, inventory, reorder_points, as_of), "overstock", False)))
 
 
+def numbered_alerts(found: DataFrame, order_by: list[str], last_alert_id: int) -> DataFrame:
+    """New alerts with ids above `last_alert_id`, in the given order."""
+    return assign_ids(found, "alert_id", order_by, start=last_alert_id)
+
+
+def health_check_alerts(products: DataFrame, inventory: DataFrame, reorder_points: DataFrame, as_of, last_alert_id: int) -> DataFrame:
+    """The four daily checks at `as_of` as new, open alerts, numbered by rule, product and batch."""
+    rank = F.array_position(F.array(*[F.lit(r) for r in HEALTH_RULES]), F.col("rule"))
+    rows = health_check_rows(products, inventory, reorder_points, as_of).select(
+        "*", rank.alias("_rank"), F.lit(False).alias("is_resolved"), F.lit(midnight(as_of)).cast("timestamp").alias("created_at"),
+        F.lit(None).cast("timestamp").alias("resolved_at"), F.lit(None).cast("string").alias("resolved_by"))
+    return numbered_alerts(rows, ["_rank", "product_id", "inventory_id"], last_alert_id).select(
+        "rule", "alert_id", "product_id", "inventory_id", "alert_type", "severity", "message", "recommended_action",
+        "is_resolved", "created_at", "resolved_at", "resolved_by")
+
+
 def reconcile_counts(products: DataFrame, inventory: DataFrame, counts: DataFrame, tolerance: int = 5) -> DataFrame:
     """Compare each physical count with the system's available units; flag gaps over `tolerance`.
 

@@ -6,6 +6,8 @@ type fails loudly at scan time instead of silently changing a rule's meaning.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import types as T
 
 # Enum values in their declared order. Order matters: sorting by an enum sorts by position.
@@ -66,6 +68,16 @@ MAX_LENGTHS = {
     "alerts": {"resolved_by": 100},
 }
 
+# What a column takes when an insert leaves it out; all other columns take null. NOW stands for the time of the insert.
+NOW = object()
+DEFAULTS = {
+    "products": {"seasonality": "YEAR_ROUND", "created_at": NOW, "updated_at": NOW},
+    "inventory": {"quantity": 0, "reserved_quantity": 0, "status": "AVAILABLE", "created_at": NOW, "updated_at": NOW},
+    "reorder_points": {"seasonal_multiplier": Decimal("1.00"), "lead_time_days": 7},
+    "transactions": {"created_at": NOW},
+    "alerts": {"is_resolved": False, "created_at": NOW},
+}
+
 # Primary keys: the first column of every table.
 PRIMARY_KEYS = {
     "products": "product_id",

@@ -45,12 +45,44 @@ def test_seasonal_reviews_compound_on_stored_policies(spark, data_dir, warehouse
     assert total(Tables(spark, data_dir).reorder_points) != first != second
 
 
-def test_jobs_alone_give_the_same_rows_again(spark, data_dir, warehouse):
-    first = {r.alert_id for r in jobs.daily_health_check(spark, data_dir).collect()}
-    jobs.resolve_alerts(spark, data_dir)
-    assert {r.alert_id for r in jobs.daily_health_check(spark, data_dir).collect()} == first
+def test_each_health_check_adds_its_alerts(spark, data_dir, warehouse):
+    first, second = (jobs.daily_health_check(spark, data_dir).collect() for _ in range(2))
+    plain = lambda rows: sorted(str(r[:1] + r[2:]) for r in rows)
+    assert plain(first) == plain(second) and max(r.alert_id for r in first) < min(r.alert_id for r in second)
     stored = _alerts(spark, data_dir, "daily_health_check")
-    assert stored.count() == stored.select("alert_id").distinct().count() == Tables(spark, data_dir).alerts.count() + len(first)
+    assert stored.count() == stored.select("alert_id").distinct().count() == Tables(spark, data_dir).alerts.count() + 2 * len(first)
+
+
+def test_closing_a_period_equals_its_jobs_in_a_row(spark, data_dir, warehouse):
+    spark.conf.set(jobs.CONTINUE_CONF, "true")
+    given = Tables(spark, data_dir)
+    texts = ["product_id", "alert_type", "severity", "message", "recommended_action", "created_at"]
+    steps = [("writes", jobs.process_changes(spark, data_dir), "seq"), ("stock_take", jobs.reconcile_alerts(spark, data_dir), "count_id")]
+    jobs.seasonal_reorder_update(spark, data_dir)
+    steps.append(("health_check", jobs.daily_health_check(spark, data_dir), None))
+    spark.conf.unset(jobs.CONTINUE_CONF)
+    steps.append(("given", jobs.resolve_alerts(spark, data_dir), "alert_id"))
+    want = sorted(str((step, r[source] if source else None, *[r[c] for c in texts])) for step, df, source in steps for r in df.collect())
+    closed = jobs.period_close(spark, data_dir).collect()
+    assert sorted(str((r.step, r.source_id, *[r[c] for c in texts])) for r in closed) == want
+    ids = {step: [r.alert_id for r in closed if r.step == step] for step in ("given", "writes", "stock_take", "health_check")}
+    assert len({r.alert_id for r in closed}) == len(closed) and given.alerts.count() == len(ids["given"])
+    for before, after in zip(list(ids.values()), list(ids.values())[1:]):
+        assert after and max(before) < min(after)
+
+
+def test_a_period_is_closed_on_stored_tables(spark, data_dir, warehouse):
+    spark.conf.set(jobs.CONTINUE_CONF, "true")
+    first, second = (jobs.period_close(spark, data_dir).collect() for _ in range(2))
+    assert {r.alert_id for r in first} == {r.alert_id for r in second if r.step == "given"}
+    store = TableStore(spark, f"{warehouse_root(spark)}/{input_key(data_dir)}/current")
+    for name in ("alerts", "inventory", "transactions"):
+        rows, key = store.read(name, schemas.struct_type(name)).distinct(), schemas.PRIMARY_KEYS[name]
+        assert rows.count() == rows.select(key).distinct().count() > getattr(Tables(spark, data_dir), name).distinct().count()
+    reviewed = store.read("reorder_points", schemas.struct_type("reorder_points")).where("last_review_date = date'2025-02-01'")
+    twice = reviewed.alias("r").join(Tables(spark, data_dir).reorder_points.alias("g"), "reorder_id").selectExpr(
+        "r.reorder_point as got", "round(round(g.reorder_point * 0.8BD) * 0.8BD) as want").collect()
+    assert twice and all(r.got == r.want for r in twice)
 
 
 def test_rejected_updates_keep_all_columns(spark, data_dir, warehouse):
