@@ -27,7 +27,7 @@ from stockwatch.plans.process_changes import inventory_change_feed as period_fee
 from stockwatch.plans.process_changes import process_changes as run_period
 from stockwatch.session import prepare
 from stockwatch.sources.store import TableStore, checkpoint_root, input_key, warehouse_root
-from stockwatch.sources.tables import CurrentTables, Tables
+from stockwatch.sources.tables import CurrentTables, Tables, arrival
 
 AS_OF = S.DEFAULT_AS_OF
 NOW = S.midnight(AS_OF)
@@ -243,10 +243,9 @@ def validate_stock_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Updates delivered after a later one of the same batch; rows arrive in the order of the feed's files."""
     t, _ = _open(spark, data_dir)
-    arrival = F.struct("_metadata.file_modification_time", "_metadata.file_path", "_metadata.row_index")
     columns = schemas.column_names("stock_updates")
     arrived = spark.read.schema(schemas.struct_type("stock_updates")).parquet(t.path("stock_updates"))
-    return changes.late_updates(t.inventory, arrived.select(*columns, arrival.alias("arrival")))
+    return changes.late_updates(t.inventory, arrived.select(*columns, arrival()))
 
 
 def low_stock_on_update(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,8 +35,9 @@ def warehouse_root(spark: SparkSession) -> str:
     root = spark.conf.get(WAREHOUSE_CONF, None)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/stockwatch"
-        local = root.startswith(("file:", "/")) and not spark.sparkContext.master.startswith("local")
-        if local and spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS", "file:///").startswith("file:"):
+        default = spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS", "file:///")
+        local = root.startswith("file:") or root.startswith("/") and default.startswith("file:")
+        if local and not spark.sparkContext.master.startswith("local"):
             raise ValueError(f"{root} is a local folder; name a shared one in {WAREHOUSE_CONF}")
     return root.rstrip("/")
 
@@ -122,17 +123,24 @@ class TableStore:
 
     def commit(self, replace: dict[str, DataFrame] | None = None,
                append: dict[str, DataFrame] | None = None,
-               partition_by: dict[str, list[str]] | None = None) -> dict[str, str]:
+               partition_by: dict[str, list[str]] | None = None,
+               parts: dict[str, tuple[DataFrame, str, list]] | None = None) -> dict[str, str]:
         """Write new table versions and make all of them visible in one commit.
 
-        Returns the folder written for each table, for reading back just this commit's rows.
+        `parts` gives, for a table, rows, the column that names their part, and the parts that they replace, also those
+        without rows. Parts belong to the table of the same name, or of the name before a slash. Replacing a whole
+        table ends its parts. Returns the folder written for each table, for reading back just this commit's rows.
         """
-        replace, append, partition_by = replace or {}, append or {}, partition_by or {}
+        replace, append, partition_by, parts = replace or {}, append or {}, dict(partition_by or {}), parts or {}
+        partition_by |= {name: [column] for name, (_, column, _) in parts.items()}
         commits = self._commits()
         number = (commits[-1] + 1) if commits else 1
         tables = dict(self._manifest())
         written = {}
-        for mode, frames in (("replace", replace), ("append", append)):
+        for name in replace:
+            tables = {k: v for k, v in tables.items() if not k.startswith(f"{name}/")}
+        for mode, frames in (("replace", replace), ("append", append),
+                             ("parts", {name: df.hint("rebalance", column) for name, (df, column, _) in parts.items()})):
             for name, df in frames.items():
                 rel = f"{name}/c{number:09d}"
                 writer = df.write.mode("overwrite")
@@ -140,7 +148,12 @@ class TableStore:
                     writer = writer.partitionBy(*partition_by[name])
                 writer.parquet(self._abs(rel))
                 written[name] = self._abs(rel)
-                tables[name] = ([rel] if mode == "replace" else list(tables.get(name, [])) + [rel])
+                if mode != "parts":
+                    tables[name] = ([rel] if mode == "replace" else list(tables.get(name, [])) + [rel])
+        for name, (_, column, values) in parts.items():
+            present = set(self._fs.list_names(written[name]))
+            for value in values:
+                tables[f"{name}/{value}"] = [f"{name}/c{number:09d}/{column}={value}"] if f"{column}={value}" in present else []
         self._fs.write_text(f"{self.root}/_commits/{number:09d}.json",
                             json.dumps({"tables": tables}, sort_keys=True))
         return written
@@ -157,37 +170,44 @@ class TableStore:
                             json.dumps({"tables": tables}, sort_keys=True))
 
     # -- reads ---------------------------------------------------------------------------
-    def paths(self, name: str) -> list[str] | None:
-        entries = self._manifest().get(name)
-        return None if entries is None else [self._abs(e) for e in entries]
+    def paths(self, name: str, parts: list | None = None) -> list[str] | None:
+        """The folders of a table and its parts, or of some parts only; None if it was never written."""
+        tables = self._manifest()
+        found = [v for k, v in tables.items() if (k == name or k.startswith(f"{name}/") if parts is None else k in {f"{name}/{p}" for p in parts})]
+        return [self._abs(e) for entries in found for e in entries] if found else None
 
     def read(self, name: str, schema=None) -> DataFrame | None:
         paths = self.paths(name)
-        if paths is None:
+        if not paths:
             return None
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
         return reader.parquet(*paths)
 
+    def read_own(self, name: str, schema) -> DataFrame:
+        """The stored rows of a table without its parts."""
+        paths = [self._abs(e) for e in self._manifest().get(name, [])]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def read_parts(self, name: str, schema, parts: list) -> DataFrame:
+        """The stored rows of some parts of a table; parts never written have none."""
+        paths = self.paths(name, parts)
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
     # -- other layouts -------------------------------------------------------------------
     def replace_days(self, name: str, df: DataFrame, column: str, days: list) -> DataFrame:
         """Write rows by day, and make them the stored rows of all given days, also those without any.
 
-        Each day has an entry of its own in the commit, so other days stay as they are.
+        Each day is a part of its own, so other days stay as they are.
         """
-        written = self.commit(replace={name: df.hint("rebalance", column)}, partition_by={name: [column]})[name]
-        commits, tables = self._commits(), dict(self._manifest())
-        present = set(self._fs.list_names(written))
-        for day in days:
-            tables[f"{name}/{day}"] = [f"{written}/{column}={day}"] if f"{column}={day}" in present else []
-        self._fs.write_text(f"{self.root}/_commits/{commits[-1] + 1:09d}.json", json.dumps({"tables": tables}, sort_keys=True))
+        written = self.commit(parts={name: (df, column, days)})[name]
         return self.spark.read.schema(df.schema).parquet(written)
 
     def read_days(self, name: str, schema, column: str) -> DataFrame:
         """The stored rows of all days, each from the run that wrote it last."""
-        folders = [p for k, v in self._manifest().items() if k.startswith(f"{name}/") for p in v]
-        days = [self.spark.read.schema(schema).option("basePath", f.rpartition("/")[0]).parquet(f) for f in map(self._abs, folders)]
+        folders = [self._abs(p) for k, v in self._manifest().items() if k.startswith(f"{name}/") for p in v]
+        days = [self.spark.read.schema(schema).option("basePath", f.rpartition("/")[0]).parquet(f) for f in folders]
         found = self.spark.createDataFrame([], schema)
         for day in days:
             found = found.unionByName(day.select(*schema.fieldNames()))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockwatch import schemas
 
@@ -28,7 +29,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return load_table(spark, name, table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, name: str, path: str, max_files: int | None = None) -> DataFrame:
+def arrival():
+    """Where a row stands in the order in which a folder's rows arrived; it doesn't depend on who reads them when."""
+    return F.struct("_metadata.file_modification_time", "_metadata.file_path", "_metadata.row_index").alias("arrival")
+
+
+def stream_table(spark: SparkSession, name: str, path: str, max_files: int | None = None, with_arrival: bool = False) -> DataFrame:
     """A table's files as a stream source with the declared schema (new files are new rows).
 
     A file stream watches a folder; a table stored as a single file is watched through a glob
@@ -37,7 +43,8 @@ def stream_table(spark: SparkSession, name: str, path: str, max_files: int | Non
     reader = spark.readStream.schema(schemas.struct_type(name))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(_watchable(spark, path))
+    rows = reader.parquet(_watchable(spark, path))
+    return rows.select("*", arrival()) if with_arrival else rows
 
 
 def _watchable(spark: SparkSession, path: str) -> str:

@@ -10,26 +10,26 @@ or repeating rows.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwatch import schemas
+from stockwatch.jobs import CONTINUE_CONF
 from stockwatch.operators import alerts as A
-from stockwatch.operators import receipts
+from stockwatch.operators import change_rules as C
+from stockwatch.operators import changes, receipts
 from stockwatch.operators import snapshot as S
 from stockwatch.operators.ids import max_id
+from stockwatch.plans import backfill
 from stockwatch.plans.process_changes import process_changes as run_period
 from stockwatch.session import prepare
 from stockwatch.sources.store import TableStore, checkpoint_root, input_key, warehouse_root
 from stockwatch.sources.tables import Tables, stream_table
-from stockwatch.streaming import queries as Q
-
-STATE_VERSION = "v2"
+from stockwatch.streaming.current import keep_current, most_targets, nth_target, numbered
 
-# Keys per state bucket: each state key costs a fixed overhead per micro-batch, so keyed state
-# holds a bucket of batches (or products) rather than one.
-BATCHES_PER_BUCKET = 64
-PRODUCTS_PER_BUCKET = 8
+STATE_VERSION = "v3"
 
 
 class StreamRun:
@@ -40,7 +40,8 @@ class StreamRun:
         self.spark = spark
         self.tables = Tables(spark, data_dir)
         key = input_key(data_dir)
-        self.store = TableStore(spark, f"{warehouse_root(spark)}/{key}/stream_{name}")
+        shared = spark.conf.get(CONTINUE_CONF, "false").lower() == "true"  # then other jobs read what the stream stores
+        self.store = TableStore(spark, f"{warehouse_root(spark)}/{key}/{'current' if shared else f'stream_{name}'}")
         self.out = self.store.folder(f"streams/{name}-{STATE_VERSION}")
         shared = spark.conf.get("spark.sql.streaming.checkpointLocation", None)
         self.checkpoint = (f"{shared.rstrip('/')}/stockwatch/{key}/{name}-{STATE_VERSION}" if shared
@@ -48,23 +49,12 @@ class StreamRun:
         checkpoint_root(spark)
         self.max_files = max_files
 
-    def state_buckets(self, table: str, per_bucket: int) -> int:
-        """Number of state buckets, fixed at the first run of this checkpoint.
-
-        Sized from the static table (about `per_bucket` keys each); later runs read the stored
-        value, since state is keyed by bucket and must not be re-hashed under a running query.
-        """
-        path = f"{self.checkpoint}/state_buckets"
-        fs = self.store._fs
-        if fs.exists(path):
-            return int(fs.read_text(path).strip())
-        rows = getattr(self.tables, table).count()
-        value = max(16, -(-rows // per_bucket))
-        fs.write_text(path, str(value))
-        return value
+    def stream(self, table: str, with_arrival: bool = False) -> DataFrame:
+        return stream_table(self.spark, table, self.tables.path(table), self.max_files, with_arrival)
 
-    def stream(self, table: str) -> DataFrame:
-        return stream_table(self.spark, table, self.tables.path(table), self.max_files)
+    def joins(self, table: str) -> None:
+        """Let the stream's rows be stored as parts of a core table, beside those it has already."""
+        self.store.register(table, self.tables.path(table))
 
     def to_files(self, df: DataFrame, sub: str = "rows") -> str:
         """Append a stream to a Parquet file sink (exactly-once through the sink's own log)."""
@@ -78,52 +68,88 @@ class StreamRun:
          .outputMode(mode).trigger(availableNow=True).start().awaitTermination())
 
     def read(self, path: str, schema) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(path)
+        """Stored rows in the columns of `schema`, without the number of the micro-batch that brought them."""
+        return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-def _latest_fired(rows: DataFrame, keys: list[str]) -> DataFrame:
-    return Q.latest(rows, keys).where(F.col("fires")).drop("fires", "rev")
+def _feed(inventory: DataFrame, updates: DataFrame, with_links: bool = False) -> DataFrame:
+    return changes.change_feed(inventory, updates.drop("arrival"), with_links=with_links)
 
 
 def stream_change_feed(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
-    """The change feed kept up to date as updates stream in; `late` rows are reported separately."""
+    """The change feed kept up to date as updates stream in.
+
+    Updates that arrived after a higher seq of the same batch are stored as `late_updates`.
+    """
     run = StreamRun(spark, data_dir, "change_feed", max_files)
-    revs = Q.as_feed(Q.feed_revisions(run.stream("stock_updates"), run.tables.inventory,
-                                      run.state_buckets("inventory", BATCHES_PER_BUCKET)))
-    path = run.to_files(revs)
-    return Q.latest(run.read(path, revs.schema), ["seq", "inventory_id"]).drop("rev", "late")
+
+    def late(inventory: DataFrame, updates: DataFrame, _) -> DataFrame:
+        return changes.late_updates(inventory, updates).join(inventory.select("inventory_id", "product_id"), "inventory_id")
+
+    return keep_current(run, {"change_feed": lambda inventory, updates, _: _feed(inventory, updates), "late_updates": late})["change_feed"]
 
 
 def stream_update_alerts(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
-    """Low-stock, out-of-stock and count-discrepancy alerts as updates stream in."""
+    """Low-stock, out-of-stock and count-discrepancy alerts as updates stream in, stored in the alerts table."""
     run = StreamRun(spark, data_dir, "update_alerts", max_files)
     t = run.tables
-    feed = Q.as_feed(Q.feed_revisions(run.stream("stock_updates"), t.inventory,
-                                      run.state_buckets("inventory", BATCHES_PER_BUCKET)))
-    flags = Q.update_rule_flags(feed, t.products, t.reorder_points)
-    path = run.to_files(flags)
-    return _latest_fired(run.read(path, flags.schema), ["seq", "inventory_id", "rule"])
+    run.joins("alerts")
+    last_id, most = max_id(t.alerts, "alert_id"), most_targets(t.inventory)
+    rules = {"low_stock": lambda feed: C.low_stock_on_update(feed, t.products, t.reorder_points),
+             "out_of_stock": lambda feed: C.out_of_stock_on_update(feed, t.products),
+             "discrepancy": lambda feed: C.count_discrepancies(feed, t.products)}
+
+    def raised(inventory: DataFrame, updates: DataFrame, _) -> DataFrame:
+        feed = _feed(inventory, updates).checkpoint()
+        alerts = None
+        for rank, (name, rule) in enumerate(rules.items()):
+            rows = rule(feed).withColumns({"rule": F.lit(name), "_rank": F.lit(rank)})
+            alerts = rows if alerts is None else alerts.unionByName(rows)
+        found = alerts.join(nth_target(feed), ["seq", "inventory_id"]).withColumn("created_at", F.col("changed_at"))
+        return numbered(run, found, "alerts", most, last_id, F.col("_rank"), len(rules)).drop("_rank")
+
+    return keep_current(run, {"alerts/updates": raised})["alerts/updates"].select(
+        "seq", "inventory_id", "rule", "product_id", "changed_at", "alert_type", "severity", "message", "recommended_action")
 
 
 def stream_transaction_log(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
-    """Movement-log rows as updates stream in."""
+    """Movements as updates stream in, stored in the movement log."""
     run = StreamRun(spark, data_dir, "transaction_log", max_files)
-    feed = Q.as_feed(Q.feed_revisions(run.stream("stock_updates"), run.tables.inventory,
-                                      run.state_buckets("inventory", BATCHES_PER_BUCKET)))
-    rows = Q.transaction_revisions(feed)
-    path = run.to_files(rows)
-    logged = _latest_fired(run.read(path, rows.schema), ["seq", "inventory_id"])
-    return logged.select(*[c for c in rows.columns if c not in ("rev", "fires")])
+    run.joins("transactions")
+    last_id, most = max_id(run.tables.transactions, "transaction_id"), most_targets(run.tables.inventory)
+
+    def logged(inventory: DataFrame, updates: DataFrame, _) -> DataFrame:
+        feed = _feed(inventory, updates).checkpoint()
+        return numbered(run, C.transaction_log(feed).join(nth_target(feed), ["seq", "inventory_id"]), "transactions", most, last_id)
+
+    return keep_current(run, {"transactions/updates": logged})["transactions/updates"].select(
+        "seq", *[c for c in schemas.column_names("transactions") if c != "transaction_id"])
+
+
+#: The first day on which stock is watched as it changes: the feed's first.
+FIRST_WATCHED_DAY = dt.date(2024, 11, 1)
+
+
+def stream_health_check(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+    """The daily health check kept current: an alert is stored as soon as a day's stock meets a rule."""
+    run = StreamRun(spark, data_dir, "health_check", max_files)
+    t, dates = run.tables, backfill.default_backfill_dates(FIRST_WATCHED_DAY)
+
+    def check(inventory: DataFrame, updates: DataFrame, products: DataFrame) -> DataFrame:
+        named = t.products.join(products, "product_id", "left_semi")
+        return backfill.continuous_health_check(inventory, updates.drop("arrival"), named, t.reorder_points, dates)
+
+    return keep_current(run, {"health_check": check}, from_start=True)["health_check"]
 
 
 def stream_fifo_violations(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
-    """FIFO warnings as updates stream in, judged per product against its batches' state."""
+    """FIFO warnings as updates stream in, each pick judged against its product's batches just before it."""
     run = StreamRun(spark, data_dir, "fifo_violations", max_files)
-    t = run.tables
-    revs = Q.fifo_revisions(run.stream("stock_updates"), t.inventory, run.stream("inventory"),
-                            run.state_buckets("products", PRODUCTS_PER_BUCKET))
-    path = run.to_files(revs)
-    return Q.fifo_alerts(Q.latest(run.read(path, revs.schema), ["seq", "inventory_id"]), t.inventory, t.products)
+
+    def violations(inventory: DataFrame, updates: DataFrame, _) -> DataFrame:
+        return C.fifo_violations(_feed(inventory, updates, with_links=True).checkpoint(), inventory, run.tables.products)
+
+    return keep_current(run, {"fifo_violations": violations})["fifo_violations"]
 
 
 def stream_receipt_alerts(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
@@ -167,9 +193,7 @@ def stream_resolve_alerts(spark: SparkSession, data_dir: str, max_files: int | N
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
-        so_far = Q.latest(spark.read.schema(batch.schema).parquet(folder).withColumnRenamed("seq", "rev"),
-                          ["alert_id"]).withColumnRenamed("rev", "seq")
-        run.store.commit(replace={"alerts": A.resolve_alerts(t.alerts, so_far)})
+        run.store.commit(replace={"alerts": A.resolve_alerts(t.alerts, run.read(folder, batch.schema))})
 
     run.each_batch(winners, write, mode="update")
     current = run.store.read("alerts", schemas.struct_type("alerts"))
@@ -180,21 +204,20 @@ def stream_reconcile_counts(spark: SparkSession, data_dir: str, max_files: int |
     """Stock-take results reconciled as they stream in; discrepancy alerts appended per micro-batch."""
     run = StreamRun(spark, data_dir, "reconcile_counts", max_files)
     t = run.tables
+    run.joins("alerts")
     reconciled = S.reconcile_counts(t.products, t.inventory, run.stream("stock_counts"))
-    base = max_id(t.alerts, "alert_id")
+    last_id = max_id(t.alerts, "alert_id")
     folder = f"{run.out}/reconciled"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
-        found = S.reconcile_alerts(batch, t.products, S.midnight(S.DEFAULT_AS_OF))
-        (found.select((F.lit(base) + F.col("count_id")).alias("alert_id"), "product_id", "alert_type", "severity",
-                      "message", "recommended_action", F.lit(False).alias("is_resolved"),
-                      F.lit(None).cast("timestamp").alias("resolved_at"),
-                      F.lit(None).cast("string").alias("resolved_by"), "created_at")
-         .write.mode("overwrite").parquet(f"{run.out}/alerts/batch_id={batch_id}"))
+        found = S.reconcile_alerts(run.read(f"{folder}/batch_id={batch_id}", batch.schema), t.products, S.midnight(S.DEFAULT_AS_OF))
+        given = {"alert_id": F.lit(last_id) + F.col("count_id"), "is_resolved": F.lit(False)}
+        alerts = found.select(*[(F.col(c) if c in found.columns else given.get(c, F.lit(None))).cast(kind).alias(c) for c, kind in schemas.columns("alerts")])
+        run.store.commit(parts={"alerts/counts": (alerts.withColumn("part", F.lit(batch_id)), "part", [batch_id])})
 
     run.each_batch(reconciled, write)
-    return run.read(folder, reconciled.schema).select(*reconciled.columns)
+    return run.read(folder, reconciled.schema)
 
 
 def _writes(updates: DataFrame, receipts_stream: DataFrame) -> DataFrame:

@@ -13,8 +13,11 @@ import shutil
 import pytest
 
 from compare import diff
+from pyspark.sql import functions as F
+from rows import D, batch, product, table, update
 from stockwatch import jobs, schemas
-from stockwatch.sources.tables import read_table
+from stockwatch.sources.store import TableStore, input_key
+from stockwatch.sources.tables import Tables, read_table
 from stockwatch.streaming import jobs as stream_jobs
 
 TABLES = ["products", "inventory", "reorder_points", "transactions", "alerts", "stock_updates", "stock_receipts",
@@ -112,40 +115,67 @@ def test_stream_process_changes_equals_batch(spark, data_dir, scratch_dir):
     assert diff(got, want) is None
 
 
-def test_late_rows_are_reported(spark, data_dir, scratch_dir):
-    _split_copy(spark, data_dir, scratch_dir, parts=4)
-    assert jobs.late_updates(spark, scratch_dir).count() > 0
-
-
-class _State:
-    """A stand-in for the state that Spark keeps for a key."""
-
-    def __init__(self):
-        self.value = None
+def test_stream_health_check_equals_one_check_of_all_updates(spark, data_dir, scratch_dir):
+    from stockwatch.plans import backfill
 
-    @property
-    def exists(self):
-        return self.value is not None
+    _split_copy(spark, data_dir, scratch_dir, parts=2, only_first=1)
+    stream_jobs.stream_health_check(spark, scratch_dir)
+    _split_copy(spark, data_dir, scratch_dir, parts=2)
+    got = stream_jobs.stream_health_check(spark, scratch_dir, max_files=1)
+    t, dates = Tables(spark, data_dir), backfill.default_backfill_dates(stream_jobs.FIRST_WATCHED_DAY)
+    want = backfill.continuous_health_check(t.inventory, t.stock_updates, t.products, t.reorder_points, dates)
+    assert diff(got.toPandas(), want.toPandas()[got.columns]) is None
 
-    @property
-    def get(self):
-        return self.value
-
-    def update(self, value):
-        self.value = value
 
+def test_late_rows_are_reported(spark, data_dir, scratch_dir):
+    _split_copy(spark, data_dir, scratch_dir, parts=4)
+    assert jobs.late_updates(spark, scratch_dir).count() > 0
 
-def test_older_stock_from_an_earlier_micro_batch_still_counts():
-    import pandas as pd
-    from stockwatch.streaming.state import fifo_state
 
-    columns = ["kind", "inventory_id", "product_id", "mfg_day", "expiry_day", "quantity", "reserved_quantity", "status", "lpc_day",
-               "seq", "changed_us", "set_quantity", "quantity_delta", "set_reserved_quantity", "set_status", "set_lpc_day"]
-    older = [0, 1, 9, 100, 900, 50, 0, "AVAILABLE", None] + [None] * 7
-    newer = [0, 2, 9, 200, 900, 50, 0, "AVAILABLE", None] + [None] * 7
-    pick = [1, 2, 9, 200, 900, 50, 0, "AVAILABLE", None, 5, 1, None, -5, None, None, None]
-    frame = lambda *rows: pd.DataFrame(list(rows), columns=columns, dtype=object)
-    state = _State()
-    assert list(fifo_state((0,), iter([frame(older, newer)]), state)) == [] and state.exists
-    (found,) = fifo_state((0,), iter([frame(pick)]), state)
-    assert found["fires"].tolist() == [True]
+def test_older_stock_from_an_earlier_micro_batch_still_counts(spark, data_dir, scratch_dir):
+    tables = {"products": [product(9)], "inventory": [batch(1, 9, 50, made=D(2024, 1, 1)), batch(2, 9, 50, made=D(2024, 5, 1), expiry=D(2026, 1, 1))]}
+    for name, rows in tables.items():
+        table(spark, name, rows).write.parquet(f"{scratch_dir}/{name}.parquet")
+    feed = f"{scratch_dir}/stock_updates.parquet"
+    table(spark, "stock_updates", [update(3, 1, quantity_delta=-1)]).coalesce(1).write.parquet(feed)
+    assert stream_jobs.stream_fifo_violations(spark, scratch_dir).count() == 0
+    table(spark, "stock_updates", [update(5, 2, quantity_delta=-5)]).coalesce(1).write.mode("append").parquet(feed)
+    assert [r.seq for r in stream_jobs.stream_fifo_violations(spark, scratch_dir).collect()] == [5]
+
+
+def test_stream_rows_reach_the_stored_tables(spark, data_dir, scratch_dir):
+    """Alerts and movements of streams stand beside the given ones, once each, and stay resolved."""
+    spark.conf.set("spark.stockwatch.warehouse", f"{scratch_dir}/warehouse")
+    spark.conf.set(jobs.CONTINUE_CONF, "true")
+    try:
+        given = Tables(spark, data_dir)
+        _split_copy(spark, data_dir, scratch_dir, parts=2, only_first=1)
+        before = jobs.active_alerts(spark, scratch_dir).count()
+        stream_jobs.stream_update_alerts(spark, scratch_dir)
+        assert jobs.active_alerts(spark, scratch_dir).count() > before
+        store = TableStore(spark, f"{scratch_dir}/warehouse/{input_key(scratch_dir)}/current")
+        everything = store.read("alerts", schemas.struct_type("alerts"))
+        store.commit(replace={"alerts": everything.withColumn("is_resolved", F.lit(True))})
+        _split_copy(spark, data_dir, scratch_dir, parts=2)
+        stream_jobs.stream_update_alerts(spark, scratch_dir)
+        stream_jobs.stream_transaction_log(spark, scratch_dir)
+        after = store.read("alerts", schemas.struct_type("alerts"))
+        assert after.count() == after.select("alert_id").distinct().count() > everything.count() == after.where("is_resolved").count()
+        moved = store.read("transactions", schemas.struct_type("transactions")).distinct()
+        assert moved.count() == given.transactions.distinct().count() + jobs.transaction_log(spark, data_dir).count()
+    finally:
+        spark.conf.unset(jobs.CONTINUE_CONF)
+        spark.conf.unset("spark.stockwatch.warehouse")
+
+
+def test_late_updates_do_not_depend_on_the_split(spark, data_dir, scratch_dir):
+    found = []
+    _split_copy(spark, data_dir, scratch_dir, parts=3)
+    for max_files in (1, 9):
+        spark.conf.set("spark.stockwatch.warehouse", f"{scratch_dir}/warehouse-{max_files}")
+        stream_jobs.stream_change_feed(spark, scratch_dir, max_files=max_files)
+        store = TableStore(spark, f"{scratch_dir}/warehouse-{max_files}/{input_key(scratch_dir)}/stream_change_feed")
+        found.append(sorted(map(tuple, store.read("late_updates").select("seq", "inventory_id").collect())))
+    spark.conf.unset("spark.stockwatch.warehouse")
+    want = sorted(map(tuple, jobs.late_updates(spark, scratch_dir).select("seq", "inventory_id").collect()))
+    assert found == [want, want] and want
