@@ -4,7 +4,7 @@ Words, and their first few bytes, get the log-odds of occurring in toxic rather
 shrunk by a Dirichlet prior that follows their frequency in the whole corpus. Every other word costs a
 little, so runs of suspicious words stand out as segments with a positive sum; one scan finds all
 maximal ones. How often clean documents of that length reach such a sum by chance gives a passage's
-weight (the tail of an extreme-value distribution), and the strongest passage decides the document.
+weight (the tail of an extreme-value distribution), and a document's strongest passages count together.
 """
 
 from __future__ import annotations
@@ -26,18 +26,20 @@ from stockwatch.sources.store import checkpoint_root
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Beginnings of words, in bytes, that are counted besides the whole words.
-PREFIX_BYTES = (4, 6)
+PREFIX_BYTES = (4, 6, 8)
 #: Terms are counted by hash, so the lexicon has a fixed size.
 BUCKETS = 1 << 21
 #: The prior weighs as much as this number of documents, or as a fifth of the labelled ones if that's less.
 PRIOR_DOCUMENTS = 500.0
 #: A term counts if its log-odds are so many standard deviations above 0.
-SIGNIFICANCE = 2.6
+SIGNIFICANCE = 2.0
 WORD_COST = 0.1
 #: Sums from here on follow the tail that chance is judged by.
 LEAST_SUM = 1.0
 #: A passage is reported if clean texts of that length have fewer such passages than this.
 MOST_EXPECTED = 0.05
+#: The most segments of a text that are judged together.
+MOST_TOGETHER = 50
 _NO_EVIDENCE = -20.0
 
 PASSAGES = "array<struct<start int, end int, total double, expected double>>"
@@ -122,9 +124,18 @@ class ToxicityModel:
                                           for i, j, total in runs if total >= LEAST_SUM]))
             yield found
 
-    def evidence(self, n_words: int, segments: list[tuple[int, int, float]]) -> float:
-        """How unlikely the strongest segment is by chance, as a negative logarithm."""
-        return -np.log(self.expected(max(s[2] for s in segments), n_words)) if segments else _NO_EVIDENCE
+    def evidence(self, n_words: int, totals: list[float]) -> float:
+        """How unlikely a text's segments are by chance, as a negative logarithm.
+
+        The r strongest segments are judged together, with the chance that r sums reach their total, for the r that
+        says most; so several moderate passages add up.
+        """
+        if not len(totals):
+            return _NO_EVIDENCE
+        together = np.cumsum(-np.log(self.expected(np.sort(totals)[::-1][:MOST_TOGETHER], n_words)))
+        more = np.arange(len(together))
+        orders = np.cumsum(np.log(np.maximum(more, 1)))  # log of r - 1 factorial
+        return float(np.max(together - more * np.log(np.maximum(together, 1)) + 2 * orders + np.log(more + 1)))
 
     def judge(self, text: str = "text") -> Column:
         """A struct: score (probability of toxicity) and passages (byte range, sum, expected by chance).
@@ -133,7 +144,7 @@ class ToxicityModel:
         """
         def judged(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for found in self.segments(texts):
-                scores = np.interp([self.evidence(*row) for row in found], *self.points)
+                scores = np.interp([self.evidence(n, [s[2] for s in segments]) for n, segments in found], *self.points)
                 passages = [[{"start": a, "end": b, "total": total, "expected": e} for a, b, total in segments
                              if (e := float(self.expected(total, n))) <= MOST_EXPECTED] for n, segments in found]
                 yield pa.StructArray.from_arrays(
@@ -187,7 +198,6 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, usable: Column | No
         model.per_word = (chance[1] + 0.5) / (chance[0] + 1)
         model.decay = min(1.0, (chance[1] + 1) / (chance[2] + 1))
     unseen = seen.where("calibrates") if not seen.where("calibrates").isEmpty() else seen
-    strongest = F.log(F.lit(model.per_word) * F.col("n_words")) - model.decay * (F.array_max("totals") - LEAST_SUM)
-    model.points = isotonic(unseen.select(
-        F.when(F.size("totals") > 0, -strongest).otherwise(_NO_EVIDENCE).alias("raw"), "label"))
+    evidence = F.arrow_udf(lambda n, totals: pa.array([model.evidence(*row) for row in zip(n.to_pylist(), totals.to_pylist())], pa.float64()), "double")
+    model.points = isotonic(unseen.select(evidence("n_words", "totals").alias("raw"), "label").checkpoint())
     return model
