@@ -32,7 +32,7 @@ BUCKETS = 1 << 21
 #: The prior weighs as much as this number of documents, or as a fifth of the labelled ones if that's less.
 PRIOR_DOCUMENTS = 500.0
 #: A term counts if its log-odds are so many standard deviations above 0.
-SIGNIFICANCE = 2.0
+SIGNIFICANCE = 2.6
 WORD_COST = 0.1
 #: Sums from here on follow the tail that chance is judged by.
 LEAST_SUM = 1.0
