@@ -27,9 +27,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SIMILARITY_PERCENT = 75
 HALVES = 10
 _MINIMA = 4 * HALVES
-# By their sketches, two documents with a similarity of 0.75 agree in 31 of 40 minima, and in fewer than 22
-# only once in 3,000 pairs.
-_LEAST_AGREEING = 22
+# Three bits of every minimum tell from two numbers whether documents resemble each other; 16 bits of a hash of
+# every half tell from five numbers which tables they share.
+_MINIMUM_BITS = ["low_bits", "high_bits"]
+_HALF_BITS = [f"halves_{i}" for i in range(2 * HALVES // 4)]
+_SKETCH = _MINIMUM_BITS + _HALF_BITS
+# By these bits, two documents with a similarity of 0.75 agree in 31 of 40 minima, and in fewer than 20
+# only once in 46,000 pairs.
+_LEAST_AGREEING = 20
 #: A bucket is compared in full if at most so many of its nodes are outside its largest component. In others, each
 #: of these meets about so many nodes at first, and WIDER times as many in each further turn.
 FEW_STRAYS, WIDER = 8, 16
@@ -40,7 +45,7 @@ _SURE = 33
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(doc_id, text) to the size, a 128-bit digest, the short keys and a sketch of each shingle set.
 
-    The sketch has three bits of every minimum, so that resemblance can be told from two numbers.
+    The sketch has some bits of every minimum and short key.
     """
     splitter, multipliers, block = Splitter(), random_odd(_MINIMA, 11), 1 << 12
     places = np.uint64(3) * np.arange(_MINIMA // 2, dtype=np.uint64)
@@ -56,14 +61,16 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 digests.append((mix(shingles).sum(), mix(~shingles).sum()))
                 minima >>= np.uint64(32)
                 halves.append(minima[::2] << np.uint64(32) | minima[1::2])
-                sketches.append(((minima & np.uint64(7)).reshape(2, -1) << places).sum(axis=1))
+                sketches.append(np.concatenate([((minima & np.uint64(7)).reshape(2, -1) << places).sum(axis=1),
+                                                mix(halves[-1]).astype("<u2").view("<u8")]))
         keys = np.array(halves, np.uint64).reshape(len(size), 2 * HALVES).view(np.int64)
-        digests, sketches = (np.array(x, np.uint64).reshape(len(size), 2).view(np.int64) for x in (digests, sketches))
+        digests = np.array(digests, np.uint64).reshape(len(size), 2).view(np.int64)
+        sketches = np.array(sketches, np.uint64).reshape(len(size), len(_SKETCH)).view(np.int64)
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(size, pa.int64()), pa.array(digests[:, 0]), pa.array(digests[:, 1]),
              pa.ListArray.from_arrays(np.arange(len(size) + 1, dtype=np.int32) * 2 * HALVES, pa.array(keys.ravel())),
-             pa.array(sketches[:, 0]), pa.array(sketches[:, 1])],
-            ["doc_id", "n_shingles", "set_a", "set_b", "halves", "low_bits", "high_bits"])
+             *(pa.array(column) for column in sketches.T)],
+            ["doc_id", "n_shingles", "set_a", "set_b", "halves", *_SKETCH])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,10 +87,11 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _table_keys(nodes: DataFrame) -> DataFrame:
-    """(key, node) for every table key that two nodes or more have.
+    """(key, node, table) for every table key that two nodes or more have, table being its number.
 
     A table key can only be shared where both of its halves are, so halves of one node alone go
-    before they are combined. In most corpora that leaves few documents with any key at all.
+    before they are combined. In most corpora that leaves few documents with any key at all. Near copies
+    share dozens of keys; of those with the same nodes, only that of the first table is kept.
     """
     halves = nodes.select("node", F.posexplode("halves").alias("place", "half"))
     shared = halves.groupBy("place", "half").agg(F.count("*").alias("n")).where("n > 1").drop("n")
@@ -91,8 +99,11 @@ def _table_keys(nodes: DataFrame) -> DataFrame:
             .agg(F.collect_list(F.struct("place", "half")).alias("live")))
     side = lambda upper: F.filter("live", lambda x: (x["place"] >= HALVES) if upper else (x["place"] < HALVES))
     keys = (live.select("node", F.explode(side(False)).alias("u"), side(True).alias("others"))
-            .select("node", "u", F.explode("others").alias("v")).select(F.xxhash64("u", "v").alias("key"), "node"))
-    common = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+            .select("node", "u", F.explode("others").alias("v"))
+            .select(F.xxhash64("u", "v").alias("key"), "node", (F.col("u.place") * HALVES + F.col("v.place") - HALVES).alias("table")))
+    same_nodes = [F.bit_xor(F.xxhash64("node", F.lit(i))).alias(f"nodes_{i}") for i in range(2)]
+    common = (keys.groupBy("key", "table").agg(F.count("*").alias("n"), *same_nodes).where("n > 1")
+              .groupBy("n", "nodes_0", "nodes_1").agg(F.min(F.struct("table", "key")).alias("first")).select("first.key"))
     return keys.join(common, "key")
 
 
@@ -100,13 +111,29 @@ def _agreeing(other: str) -> Column:
     """How many minima of a node seem to agree with those of another one, by their sketches."""
     ones = F.lit(sum(1 << 3 * i for i in range(_MINIMA // 2)))
     count = F.lit(_MINIMA)
-    for bits in ("low_bits", "high_bits"):
+    for bits in _MINIMUM_BITS:
         differing = F.col(bits).bitwiseXOR(F.col(f"{other}.{bits}"))
         differing = differing.bitwiseOR(F.shiftright(differing, 1)).bitwiseOR(F.shiftright(differing, 2))
         count -= F.bit_count(differing.bitwiseAND(ones))
     return count
 
 
+def _first_meeting(other: str) -> Column:
+    """Whether no table before this one holds both nodes, so that they meet only once.
+
+    Halves count as equal if their 16 bits in the sketches are. For one pair in some 40,000 that is wrong, and it never meets.
+    """
+    table = F.col("table")
+    met_before = F.lit(False)
+    for i, bits in enumerate(_HALF_BITS):
+        differing = F.col(bits).bitwiseXOR(F.col(f"{other}.{bits}"))
+        for k in range(4):
+            place = 4 * i + k
+            later = table >= (place + 1) * HALVES if place < HALVES else table % HALVES > place - HALVES
+            met_before |= later & (differing.bitwiseAND(F.lit(0xFFFF << 16 * k if k < 3 else -1 << 48)) == 0)
+    return ~met_before
+
+
 def _placed(members: DataFrame, roots: DataFrame) -> DataFrame:
     """`members` with the component `root` of each node."""
     return members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -123,19 +150,21 @@ def _divided(placed: DataFrame) -> DataFrame:
 def _met(placed: DataFrame, divided: DataFrame, breadth: int, also: Column | None = None) -> DataFrame:
     """Pairs (a, b) of nodes that share a bucket, are in different components and resemble each other.
 
+    Nodes that share several buckets meet in the first one only.
+
     One of two such nodes is always outside the bucket's largest component, so only these strays look for
     others. They meet all nodes of the bucket if there are at most `breadth` strays, else about as many drawn
     ones as keep the work at `breadth` comparisons for each of the bucket's rows, and those for which `also`
     holds. Each pair comes with `node`, the one that met another, the other's component `other`, and `agreeing`.
     """
-    sketch = ["node", "n_shingles", "low_bits", "high_bits", "root"]
+    sketch = ["node", "n_shingles", *_SKETCH, "root"]
     rows = placed.join(divided, "key")
-    drawn = F.pmod(F.xxhash64("node", "key", F.lit(breadth)), F.col("strays")) < breadth
+    drawn = F.pmod(F.xxhash64("node", F.lit(breadth)), F.col("strays")) < breadth
     pivots = rows.where(drawn if also is None else (F.col("strays") <= breadth) | also).select("key", F.struct(*sketch).alias("pivot"))
     smaller, larger = (f("n_shingles", "pivot.n_shingles") for f in (F.least, F.greatest))
     return (rows.where("root != main").join(pivots, "key")
             .where((F.col("root") != F.col("pivot.root")) & (100 * smaller >= SIMILARITY_PERCENT * larger)
-                   & (_agreeing("pivot") >= _LEAST_AGREEING))
+                   & (_agreeing("pivot") >= _LEAST_AGREEING) & _first_meeting("pivot"))
             .select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b"), "node",
                     F.col("pivot.root").alias("other"), _agreeing("pivot").alias("agreeing")).distinct())
 
@@ -175,11 +204,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     checkpoint_root(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = docs.mapInArrow(_signatures, "doc_id long, n_shingles long, set_a long, set_b long, halves array<long>, "
-                                          "low_bits long, high_bits long").checkpoint()
-    identity, sketch = ["n_shingles", "set_a", "set_b"], ["low_bits", "high_bits"]
-    nodes = (signed.where("doc_id is not null and n_shingles > 0").groupBy(*identity, *sketch)
+                              + ", ".join(f"{name} long" for name in _SKETCH)).checkpoint()
+    identity = ["n_shingles", "set_a", "set_b"]
+    nodes = (signed.where("doc_id is not null and n_shingles > 0").groupBy(*identity, *_SKETCH)
              .agg(F.min("doc_id").alias("node"), F.first("halves").alias("halves")).checkpoint())
-    members = _table_keys(nodes).join(nodes.select("node", "n_shingles", *sketch), "node").checkpoint()
+    members = _table_keys(nodes).join(nodes.select("node", "n_shingles", *_SKETCH), "node").checkpoint()
 
     # Small buckets are compared in full at once, so their nodes go on only if they resemble another one.
     alone = members.withColumn("root", F.col("node"))
