@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from stockwatch import schemas
 from stockwatch.operators import alerts as A
 from stockwatch.operators import change_rules as C
-from stockwatch.operators import changes, ingest, inserts, integrity, maintenance, movements, receipts, seasonal
+from stockwatch.operators import changes, incidents, ingest, inserts, integrity, maintenance, merging, movements, receipts, seasonal
 from stockwatch.operators import snapshot as S
 from stockwatch.operators.ids import max_id
 from stockwatch.plans import backfill
@@ -201,6 +201,12 @@ def next_unresolved_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.next_unresolved_alert(t.alerts)
 
 
+def alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated alerts grouped into incidents, so that each problem is seen once."""
+    t, _ = _open(spark, data_dir)
+    return incidents.alert_incidents(t.alerts)
+
+
 def purge_latest_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the top 20 alert ids and write the remaining alerts as a new version."""
     t, store = _open(spark, data_dir, "purge_latest_alerts")
@@ -358,11 +364,23 @@ def period_close(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read_back(store, written, "closed_alerts", closed.alerts)
 
 
+def _inventory_feed(t: Tables) -> DataFrame:
+    received, _ = received_batches(t.stock_receipts, t.products, max_id(t.inventory, "inventory_id"))
+    return period_feed(t.inventory, t.stock_updates, received).select(*INVENTORY_FEED_COLUMNS)
+
+
 def inventory_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every insert and update of a stock batch in the period, with its values before and after."""
     t, _ = _open(spark, data_dir)
-    received, _ = received_batches(t.stock_receipts, t.products, max_id(t.inventory, "inventory_id"))
-    return period_feed(t.inventory, t.stock_updates, received).select(*INVENTORY_FEED_COLUMNS)
+    return _inventory_feed(t)
+
+
+def shortage_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often, how long and how badly each product ran short during the period."""
+    t, _ = _open(spark, data_dir)
+    checkpoint_root(spark)
+    changed = _inventory_feed(t).checkpoint()  # its steps are scanned several times
+    return incidents.shortage_periods(changed, t.inventory, t.products, t.reorder_points)
 
 
 # --- ingestion, integrity and upkeep ---------------------------------------------------------
@@ -460,6 +478,15 @@ def delete_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read_back(store, written, "deletions", outcome)
 
 
+def merge_duplicate_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold products with the same SKU into one; write all tables that name them together."""
+    t, store = _open(spark, data_dir, "merge_duplicate_products")
+    checkpoint_root(spark)
+    merged = merging.merge_duplicate_products({name: getattr(t, name) for name in ["products", *merging.DEPENDENT_TABLES]})
+    written = store.commit(replace={**merged.tables, "merged_products": merged.moved})
+    return _read_back(store, written, "merged_products", merged.moved)
+
+
 def product_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every batch of the products that have an open alert."""
     t, _ = _open(spark, data_dir)
