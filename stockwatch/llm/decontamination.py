@@ -21,13 +21,14 @@ from stockwatch.llm.words import Splitter, Words, pieces, random_odd, windows
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-#: Which words of a run are hashed.
-MASKS = ("1101100111", "1110010111", "1011101101")
+#: Which words of a run are hashed: six each. Wherever the changed words stand in an overlap of ten words or more, one of
+#: these masks fits between them, as long as enough words agree.
+MASKS = ("111111", "1101111", "1110111", "1111011", "10110111", "11001111", "111010011", "1010001111", "1100010111", "1100101011", "1110100101")
 #: An overlap has at least so many words, or the whole item if that is shorter, and at least this share of
-#: them agrees. Items below the length of a mask are too short to tell from chance, and never match.
+#: them agrees. Items below the six words of a mask are too short to tell from chance, and never match.
 MIN_OVERLAP, MIN_AGREEING = 12, 0.75
 #: Benchmark words that are held in memory at once; a larger benchmark is compared in several blocks.
-BLOCK_WORDS = 500_000
+BLOCK_WORDS = 150_000
 _FILTER_BITS = 20
 
 LEAKS = "array<struct<item_id: bigint, start: int, n_words: int, n_agreeing: int>>"

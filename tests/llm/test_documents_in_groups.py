@@ -5,8 +5,9 @@ from __future__ import annotations
 import itertools
 import random
 
+import pytest
 from llm.corpora import edited, no_documents, odd_documents, prose
-from stockwatch.llm.decontamination import contaminated, decontaminate
+from stockwatch.llm.decontamination import MASKS, MIN_AGREEING, contaminated, decontaminate
 from stockwatch.llm.near_duplicates import near_duplicates
 from stockwatch.llm.sentence_dedup import without_repeats
 
@@ -81,6 +82,20 @@ def test_leaks_are_found_despite_changed_words(spark):
     assert {r.doc_id for r in decontaminate(frame, items).collect()} == {100 + i for i in range(60)}
 
 
+@pytest.mark.parametrize("length", [10, 11, 12, 13, 16, 20])
+def test_masks_fit_every_choice_of_changed_words(length):
+    places = [[{k + i for i, c in enumerate(mask) if c == "1"} for k in range(length - len(mask) + 1)] for mask in MASKS]
+    for changed in itertools.combinations(range(length), int(length * (1 - MIN_AGREEING))):
+        assert any(run.isdisjoint(changed) for runs in places for run in runs), changed
+
+
+def test_leaks_with_every_fifth_word_changed(spark):
+    items = spark.createDataFrame([(i, prose(700 + i, 15 + 11 * i)) for i in range(5)], "item_id long, text string")
+    docs = [(r.item_id, f"{prose(r.item_id, 50)} {edited(r.text, range(4, len(r.text.split()) - 1, 5))} {prose(90, 40)}") for r in items.collect()]
+    found = contaminated(spark.createDataFrame(docs, "doc_id long, text string"), items).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(5)}
+
+
 def test_leaks_of_odd_rows(spark):
     items = spark.createDataFrame([(1, " ".join(prose(1, 120).split(" ")[20:60]))], "item_id long, text string")
     found = contaminated(odd_documents(spark), items).collect()
