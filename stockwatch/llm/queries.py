@@ -66,8 +66,8 @@ def licences_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training order of the documents, sources mixed."""
-    return mix_sources(_table(spark, data_dir, "documents")).drop("text")
+    """The documents in training order, sources mixed, with their texts."""
+    return mix_sources(_table(spark, data_dir, "documents"))
 
 
 def documents_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
