@@ -93,6 +93,19 @@ def test_rejected_updates_keep_all_columns(spark, data_dir, warehouse):
     assert {*found[0].columns} == {*found[1].columns} == {*schemas.column_names("stock_updates"), "outcome"}
 
 
+def test_jobs_run_on_a_cluster_with_a_mounted_warehouse(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "spark://cluster:7077")
+    assert jobs.active_alerts(spark, data_dir).count() > 0
+    assert jobs.append_receipts(spark, data_dir).count() > 0
+
+
+def test_a_folder_that_executors_do_not_share_is_noticed(spark, scratch_dir):
+    store = TableStore(spark, scratch_dir)
+    store.commit(replace={"alerts": spark.range(0)})
+    with pytest.raises(ValueError):
+        store._check_shared(f"{scratch_dir}/_commits")
+
+
 def test_days_are_replaced_even_by_nothing(spark, scratch_dir):
     store = TableStore(spark, scratch_dir)
     day = lambda n: dt.date(2025, 1, n)
