@@ -10,7 +10,7 @@ weight (the tail of an extreme-value distribution), and a document's strongest p
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwatch.llm.labels import for_calibration, isotonic, with_labels
-from stockwatch.llm.words import Splitter, Words, pieces
+from stockwatch.llm.words import Splitter, Words, mix, pieces
 from stockwatch.sources.store import checkpoint_root
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -33,6 +33,9 @@ BUCKETS = 1 << 21
 PRIOR_DOCUMENTS = 500.0
 #: A term counts if its log-odds are so many standard deviations above 0.
 SIGNIFICANCE = 2.6
+#: And if they are at least this high after taking off one. With many labels, common words that hardly differ are
+#: significant too, and would add up over any long text.
+LEAST_ODDS = float(np.log(4))
 WORD_COST = 0.1
 #: Sums from here on follow the tail that chance is judged by.
 LEAST_SUM = 1.0
@@ -67,6 +70,37 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     yield pa.RecordBatch.from_arrays([pa.array(term), *(pa.array(c[term]) for c in counts)], ["term", "toxic", "clean", "total"])
 
 
+def _sightings(terms: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """(text, label) to a row per document and given term in it, with a hash of the words around one of its places.
+
+    The place is the one with the lowest hash, so copies of a document agree on it, also if they differ elsewhere. The
+    term BUCKETS stands for any word.
+    """
+    wanted = np.zeros(BUCKETS, bool)
+    wanted[terms] = True
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        splitter = Splitter(PREFIX_BYTES)
+        for batch in batches:
+            labels = batch.column(1).to_numpy(zero_copy_only=False)
+            for first, end, data, bounds in pieces(batch.column(0)):
+                words = splitter.split(data, bounds)
+                rows = np.repeat(np.arange(first, end), np.diff(words.bounds))
+                around = np.zeros(len(rows) + 2, np.uint64)
+                around[1:-1] = words.hashes
+                around = mix(around[:-2] * np.uint64(3) + around[1:-1] * np.uint64(5) + around[2:]).view(np.int64)
+                buckets = _terms(words)
+                at, kind = np.nonzero(wanted[buckets])
+                at, term = np.concatenate([at, np.arange(len(rows))]), np.concatenate([buckets[at, kind], np.full(len(rows), BUCKETS)])
+                key = rows[at] * (BUCKETS + 1) + term
+                order = np.lexsort((around[at], key))
+                lowest = order[np.flatnonzero(np.diff(key[order], prepend=-1))]
+                yield pa.RecordBatch.from_arrays([pa.array(labels[rows[at[lowest]]].astype(np.int32)), pa.array(term[lowest]),
+                                                  pa.array(around[at[lowest]])], ["label", "term", "around"])
+
+    return found
+
+
 def maximal_segments(gains: list[float], places: list[int], cost: float) -> list[tuple[int, int, float]]:
     """All maximal-sum runs of a sequence that gains `gains` at `places` and loses `cost` elsewhere.
 
@@ -157,22 +191,37 @@ class ToxicityModel:
 
 
 def _lexicon(docs: DataFrame, labels: DataFrame, usable: Column) -> tuple[np.ndarray, np.ndarray]:
-    """Terms whose log-odds are surely positive, and their log-odds less one standard deviation."""
+    """Terms whose log-odds are surely positive, and their log-odds less one standard deviation.
+
+    Copies of a document say no more than one of them. So the terms that seem toxic are counted again, copies once.
+    """
     counted = with_labels(docs, labels, "toxic", usable & ~for_calibration(), "left").select("text", "label")
     totals = counted.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0), F.count("*")).first()
     toxic, clean, every = (max(1, n) for n in totals)
-    weight = min(PRIOR_DOCUMENTS, (toxic + clean) / 5)
     terms = (counted.mapInArrow(_document_counts, "term long, toxic int, clean int, total int").groupBy("term")
              .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.sum("total").alias("total"))
-             .where("toxic > 0").withColumn("prior", weight * F.col("total") / every))
-    odds = lambda count, n: F.log((F.col(count) + F.col("prior")) / F.greatest(n + weight - F.col(count) - F.col("prior"), F.lit(0.5)))
-    deviation = F.sqrt(1 / (F.col("toxic") + F.col("prior")) + 1 / (F.col("clean") + F.col("prior")))
-    sure = (terms.select("term", (odds("toxic", toxic) - odds("clean", clean)).alias("odds"), deviation.alias("deviation"))
-            .where(F.col("odds") > SIGNIFICANCE * F.col("deviation"))
+             .where("toxic > 0").withColumn("share", F.col("total") / every))
+    likely = _surely_toxic(terms, toxic, clean).select("term", "share").checkpoint()
+    once = (counted.where("label is not null")
+            .mapInArrow(_sightings(likely.select("term").toPandas()["term"].to_numpy(np.int64)), "label int, term long, around long")
+            .distinct().groupBy("term").agg(F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") == 0).alias("clean"))
+            .checkpoint())
+    toxic, clean = (max(1, n) for n in once.where(F.col("term") == BUCKETS).select("toxic", "clean").first() or (1, 1))
+    sure = (_surely_toxic(likely.join(once, "term"), toxic, clean)
             .select("term", (F.col("odds") - F.col("deviation")).alias("odds")).toPandas())
     return sure["term"].to_numpy(), sure["odds"].to_numpy()
 
 
+def _surely_toxic(terms: DataFrame, toxic: int, clean: int) -> DataFrame:
+    """The terms (toxic, clean, share of all documents) whose log-odds are far enough above 0 for their standard deviation."""
+    weight = min(PRIOR_DOCUMENTS, (toxic + clean) / 5)
+    terms = terms.withColumn("prior", weight * F.col("share"))
+    odds = lambda count, n: F.log((F.col(count) + F.col("prior")) / F.greatest(n + weight - F.col(count) - F.col("prior"), F.lit(0.5)))
+    deviation = F.sqrt(1 / (F.col("toxic") + F.col("prior")) + 1 / (F.col("clean") + F.col("prior")))
+    return (terms.withColumns({"odds": odds("toxic", toxic) - odds("clean", clean), "deviation": deviation})
+            .where((F.col("odds") > SIGNIFICANCE * F.col("deviation")) & (F.col("odds") - F.col("deviation") > LEAST_ODDS)))
+
+
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, usable: Column | None = None) -> ToxicityModel:
     """Learn from all documents (doc_id, text) and the labels (doc_id, toxic) that `usable` allows.
 

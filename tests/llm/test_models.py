@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import corpus_pipeline
 from llm.corpora import no_documents, odd_documents
@@ -44,6 +45,27 @@ def test_toxic_documents_are_caught(spark, data_dir):
     assert all(n / of > 0.75 for (_, label), (n, of) in found.items() if label == 1 and of > 15)
 
 
+def test_copies_of_toxic_documents_do_not_hide_the_toxic_words(spark):
+    # Made-up texts: each toxic one has two made-up insults. Half of the toxic texts are copies of a few long ones with rare words.
+    rng = random.Random(8)
+    syllables = ["mor", "tel", "sa", "vin", "ku", "ra", "bo", "lin", "de", "fu"]
+    plain = lambda n: [rng.choice(["the", "of", "and"]) if rng.random() < 0.3 else "".join(rng.choices(syllables, k=4)) for _ in range(n)]
+
+    def toxic(n):
+        words = plain(n)
+        for at in rng.sample(range(n), 2):
+            words[at] = rng.choice(["snotgrub", "wormface", "mudbrain", "filthbag"])
+        return " ".join(words)
+
+    texts = [(toxic(900), 1) for _ in range(8)] * 30 + [(toxic(150), 1) for _ in range(240)] + [(" ".join(plain(300)), 0) for _ in range(3000)]
+    known = len(texts)
+    texts += [(toxic(300), 1) for _ in range(60)] + [(" ".join(plain(300)), 0) for _ in range(300)]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(texts)], "doc_id long, text string, toxic int").repartition(8)
+    model = train_toxicity_model(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"), F.col("doc_id") < known)
+    new = docs.where(F.col("doc_id") >= known).select("toxic", model.judge()["score"].alias("score")).collect()
+    assert _ranked(new, "toxic") > 0.98
+
+
 def test_classifiers_on_odd_rows(spark):
     labels = spark.createDataFrame([(1, 1, 0), (5, 0, 1), (6, None, None)], "doc_id long, quality int, toxic int")
     for docs in (odd_documents(spark), no_documents(spark)):
@@ -54,7 +76,6 @@ def test_classifiers_on_odd_rows(spark):
 
 
 def test_maximal_segments_against_all_runs():
-    import random
     rng = random.Random(4)
 
     def best(scores, low, high):
