@@ -190,15 +190,15 @@ def train_network(docs: DataFrame, counts: DataFrame) -> Network:
     texts = docs.select("text")
     own = max(LEAST_OWN, counts.count() // WORDS_PER_OWN)
     groups = _groups(own)
-    frequent = counts.orderBy(F.desc("n"), "word").limit(own).toPandas()
-    known = frequent["word"].to_numpy(np.int64).view(np.uint64)
+    frequent = counts.orderBy(F.desc("n"), "word").limit(own).toArrow()
+    known = frequent["word"].to_numpy().view(np.uint64)
     order = np.argsort(known)
     # The same identities as in _shared; frequent words are taken off again.
     identity = F.shiftrightunsigned("word", 1) % (groups * groups - own)
-    sums = counts.groupBy(identity.alias("identity")).agg(F.sum("n").alias("n")).toPandas()
+    sums = counts.groupBy(identity.alias("identity")).agg(F.sum("n").alias("n")).toArrow()
     shared = np.zeros(groups * groups - own)
-    shared[sums["identity"].to_numpy(np.int64)] = sums["n"]
-    np.subtract.at(shared, _shared(known, len(shared)), frequent["n"].to_numpy(np.float64))
+    shared[sums["identity"].to_numpy()] = sums["n"].to_numpy()
+    np.subtract.at(shared, _shared(known, len(shared)), frequent["n"].to_numpy().astype(float))
     start = np.zeros(sum(map(math.prod, _shapes(groups).values())), np.float32)
     views = _views(start, groups)
     for name in views:

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 
 import corpus_pipeline
+import numpy as np
 from llm.corpora import no_documents, odd_documents
 from pyspark.sql import functions as F
 from stockwatch.llm import queries
 from stockwatch.llm.lm_scoring import score_documents
 from stockwatch.llm.quality_classifier import train_quality_model
+from stockwatch.llm.sums import sum_over_partitions
 from stockwatch.llm.toxicity import maximal_segments, train_toxicity_model
 
 
@@ -112,6 +115,25 @@ def test_language_model_tells_rare_words_apart(spark):
     assert 1.5 < some - single < 3
 
 
+def test_summed_vectors_take_little_memory_on_arrival(spark):
+    size = 200_000
+
+    def add(total, batches):
+        for batch in batches:
+            total += np.arange(size) * batch.num_rows
+
+    arrow = spark.conf.get("spark.sql.execution.arrow.pyspark.enabled")
+    spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", "false")
+    tracemalloc.start()
+    try:
+        assert (sum_over_partitions(spark.range(10).repartition(2), add, size) == 10 * np.arange(size)).all()
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+        spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", arrow)
+    assert peak < 8 * 8 * size
+
+
 def test_language_model_on_odd_rows(spark):
     found = score_documents(odd_documents(spark))
     assert found.count() == 8 and found.where("n_words = 0 and log_probability = 0 and mean_log_probability is null").count() == 3
