@@ -55,12 +55,11 @@ def _views(parameters: np.ndarray, groups: int) -> dict[str, np.ndarray]:
     return found
 
 
-def _softmax(weights: np.ndarray, hidden: np.ndarray) -> np.ndarray:
-    """Probabilities of the outputs, one row per output, as sums over rows are the quickest."""
-    found = weights.T @ hidden.T
-    np.exp(found - found.max(axis=0), out=found)
-    found /= found.sum(axis=0)
-    return found
+def _exponentials(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Softmax of each row before it is divided by its sum, in place, and these sums."""
+    logits -= logits.max(axis=1, keepdims=True)
+    np.exp(logits, out=logits)
+    return logits, logits @ np.ones(logits.shape[1], np.float32)
 
 
 @dataclass
@@ -98,40 +97,59 @@ class Network:
         """The hidden layer at the given places, with a constant 1 in front."""
         context = _views(self.parameters, self.groups)["context"]
         hidden = np.ones((len(places), WIDTH + 1), np.float32)
-        hidden[:, 1:] = np.tanh(sum(context[i][spaced[places + k]] for i, k in enumerate(_PLACES)))
+        hidden[:, 1:] = np.tanh(sum(context[i].take(spaced[places + k], axis=0) for i, k in enumerate(_PLACES)))
         return hidden
 
+    def _member_logits(self, hidden: np.ndarray, runs: list[tuple[int, int, int]]) -> np.ndarray:
+        """For each row, the outputs of all identities in its group."""
+        weights, found = _views(self.parameters, self.groups)["member"], np.empty((len(hidden), self.groups), np.float32)
+        for g, first, end in runs:
+            np.matmul(hidden[first:end], weights[g], out=found[first:end])
+        return found
+
     def log_probabilities(self, spaced: np.ndarray, places: np.ndarray) -> np.ndarray:
         """Of the word at each place, given its neighbours."""
-        views, hidden = _views(self.parameters, self.groups), self.forward(spaced, places)
+        order = np.argsort(spaced[places], kind="stable")
+        places, found = places[order], np.empty(len(places), np.float32)
+        hidden, rows = self.forward(spaced, places), np.arange(len(places))
         group, member = np.divmod(spaced[places], self.groups)
-        found = _softmax(views["group"], hidden)[group, np.arange(len(places))]
-        for g, rows in _by_group(group):
-            found[rows] *= _softmax(views["member"][g], hidden[rows])[member[rows], np.arange(len(rows))]
+        chosen, total = _exponentials(hidden @ _views(self.parameters, self.groups)["group"])
+        probability = chosen[rows, group] / total
+        chosen, total = _exponentials(self._member_logits(hidden, _runs(group)))
+        found[order] = probability * (chosen[rows, member] / total)
         return np.log(np.maximum(found, np.finfo(np.float32).tiny))
 
     def learn(self, spaced: np.ndarray, places: np.ndarray) -> None:
         """One step of gradient descent on the words at the given places."""
-        views, hidden = _views(self.parameters, self.groups), self.forward(spaced, places)
+        places = places[np.argsort(spaced[places], kind="stable")]  # so each group's words are neighbours
+        views, hidden, rows = _views(self.parameters, self.groups), self.forward(spaced, places), np.arange(len(places))
         group, member = np.divmod(spaced[places], self.groups)
-        error = _softmax(views["group"], hidden)
-        error[group, np.arange(len(places))] -= 1
-        back = (views["group"] @ error).T
-        views["group"] -= RATE / len(places) * (error @ hidden).T
-        for g, rows in _by_group(group):
-            weights = views["member"][g]
-            own = hidden[rows]
-            error = _softmax(weights, own)
-            error[member[rows], np.arange(len(rows))] -= 1
-            back[rows] += (weights @ error).T
-            weights -= RATE / len(rows) ** 0.5 / len(places) ** 0.5 * (error @ own).T
+        error, total = _exponentials(hidden @ views["group"])
+        error /= total[:, None]
+        error[rows, group] -= 1
+        back = error @ views["group"].T
+        views["group"] -= RATE / len(places) * (hidden.T @ error)
+        runs = _runs(group)
+        error, total = _exponentials(self._member_logits(hidden, runs))
+        error /= total[:, None]
+        error[rows, member] -= 1
+        sizes = np.bincount(group, minlength=self.groups)[group]
+        steps = hidden * (RATE / np.sqrt(sizes * len(places))).astype(np.float32)[:, None]
+        from_members = np.empty_like(back)
+        for g, first, end in runs:
+            weights, wrong = views["member"][g], error[first:end]
+            np.matmul(wrong, weights.T, out=from_members[first:end])
+            # For a single row, numpy multiplies elements faster than matrices.
+            weights -= steps[first:end].T @ wrong if end - first > 1 else steps[first:end].T * wrong
+        back += from_members
         back = (back * (1 - hidden * hidden))[:, 1:]
         for i, k in enumerate(_PLACES):
             word = spaced[places + k]
             order = np.argsort(word, kind="stable")
             first = np.flatnonzero(np.diff(word[order], prepend=-1))
             counts = np.diff(first, append=len(order))
-            views["context"][i][word[order[first]]] -= RATE / np.sqrt(counts)[:, None] * np.add.reduceat(back[order], first, axis=0)
+            step = (RATE / np.sqrt(counts)).astype(np.float32)[:, None] * np.add.reduceat(back[order], first, axis=0)
+            views["context"][i][word[order[first]]] -= step
 
     def score(self, text: str = "text") -> Column:
         """A struct: n_words, log_probability, the sum over the words of a text, 0 for empty and null ones, and `rare`.
@@ -165,11 +183,10 @@ def _shared(hashes: np.ndarray, n: int) -> np.ndarray:
     return ((hashes >> np.uint64(1)) % np.uint64(n)).astype(np.int64)
 
 
-def _by_group(group: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    order = np.argsort(group, kind="stable")
-    for rows in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
-        if len(rows):
-            yield int(group[rows[0]]), rows
+def _runs(group: np.ndarray) -> list[tuple[int, int, int]]:
+    """Each group in a sorted array, with its first row and the one after its last."""
+    first = np.flatnonzero(np.diff(group, prepend=-1))
+    return list(zip(group[first].tolist(), first.tolist(), [*first[1:].tolist(), len(group)]))
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,7 +11,7 @@ import numpy as np
 from llm.corpora import no_documents, odd_documents
 from pyspark.sql import functions as F
 from stockwatch.llm import queries
-from stockwatch.llm.lm_scoring import score_documents
+from stockwatch.llm.lm_scoring import WIDTH, Network, score_documents
 from stockwatch.llm.quality_classifier import train_quality_model
 from stockwatch.llm.sums import sum_over_partitions
 from stockwatch.llm.toxicity import maximal_segments, train_toxicity_model
@@ -115,6 +115,27 @@ def test_language_model_tells_rare_words_apart(spark):
     assert 1.5 < some - single < 3
 
 
+def test_probabilities_of_words_one_by_one_and_together():
+    rng, groups = np.random.default_rng(1), 3
+    sizes = [4 * (groups ** 2 + 1) * WIDTH, (WIDTH + 1) * groups, groups * (WIDTH + 1) * groups]
+    network = Network(np.zeros(0, np.uint64), np.zeros(0, int), 6, np.zeros(3), rng.normal(0, 0.5, sum(sizes)).astype(np.float32))
+    context, group, member = (part.reshape(shape) for part, shape in zip(
+        np.split(network.parameters, np.cumsum(sizes[:2])), [(4, -1, WIDTH), (WIDTH + 1, groups), (groups, WIDTH + 1, groups)]))
+    words, places = rng.integers(0, groups ** 2, 60).astype(np.int8), rng.permutation(np.arange(2, 58))
+
+    def probability(at):
+        hidden = np.append(1, np.tanh(sum(context[i][words[at + k]] for i, k in enumerate((-2, -1, 1, 2)))))
+        softmax = lambda x: np.exp(x) / np.exp(x).sum()
+        g, m = divmod(int(words[at]), groups)
+        return softmax(hidden @ group)[g] * softmax(hidden @ member[g])[m]
+
+    before = network.log_probabilities(words, places)
+    assert np.allclose(before, [np.log(probability(at)) for at in places], atol=1e-4)
+    for _ in range(20):
+        network.learn(words, places)
+    assert network.log_probabilities(words, places).mean() > before.mean() + 0.1
+
+
 def test_summed_vectors_take_little_memory_on_arrival(spark):
     size = 200_000
 
